@@ -313,7 +313,7 @@ def format_window_end(spark: SparkSession, tables_dir: str) -> DataFrame:
         utc_compact_label(ends).alias("label"))
 
 
-def compose_row_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir).where(F.col("event_time").isNotNull())
     return events.select("event_id",
                          compose_row_key("user_id", utc_compact_label("event_time")).alias("rowkey"))

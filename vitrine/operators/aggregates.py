@@ -99,9 +99,9 @@ def conditional_sum(df: DataFrame, keys: Sequence[str], predicate: Column, amoun
 
 
 def cart_added_value(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact value of cart additions per key, in cents, as a double."""
-    summed = conditional_sum(df, keys, type_is(ADD_TO_CART), line_amount("price", "quantity"),
-                             "added_value")
+    """Exact value of cart additions per key (unrounded prices), rounded to cents at the end."""
+    amount = exact_amount("price") * F.col("quantity").cast("decimal(10,0)")
+    summed = conditional_sum(df, keys, type_is(ADD_TO_CART), amount, "added_value")
     return summed.withColumn("added_value", money_double("added_value"))
 
 

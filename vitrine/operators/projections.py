@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.money import line_amount
 from vitrine.schema import ADD_TO_CART, DELAYED_STATUS
 
 
@@ -35,6 +34,7 @@ def delayed_flag(status: Column | str = "delivery_status") -> Column:
 
 def added_value(event_type: str = "event_type", price: str = "price",
                 quantity: str = "quantity") -> Column:
-    """Line amount of a cart addition, 0 for other types, null when price or quantity is."""
+    """Price times quantity of a cart addition, 0.0 for other types, null when price or
+    quantity is null."""
     return F.when(F.col(event_type) == F.lit(ADD_TO_CART),
-                  line_amount(price, quantity)).otherwise(F.lit(0).cast("decimal(29,2)"))
+                  F.col(price) * F.col(quantity)).otherwise(F.lit(0.0))
