@@ -24,7 +24,7 @@ from vitrine.functions.times import (
     window_end_after,
 )
 from vitrine.operators import aggregates, dedup, filters, joins, projections, ranking
-from vitrine.plans import alerts, cleaning, reports, trending
+from vitrine.plans import alerts, cleaning, daily_batch, reports, trending
 from vitrine.schema import (
     ADD_TO_CART,
     DELIVERY_UPDATE,
@@ -371,8 +371,15 @@ def scan_keys_reversed(spark: SparkSession, tables_dir: str, limit: int = 5) ->
 # --- warehouse -------------------------------------------------------------------------------
 
 def _publish_shop_events(spark: SparkSession, tables_dir: str, database: str) -> list[str]:
+    """Publish the five daily tables for every arrival day of the landed events.
+
+    A database created here lives below the checkpoint root, the shared folder.
+    """
     warehouse.ensure_database(spark, database, scratch_path(spark, "warehouse") + f"/{database}.db")
-    return warehouse.publish_daily_tables(spark, _events(spark, tables_dir), database)
+    events = _events(spark, tables_dir)
+    days = sorted(r.dt for r in events.select("dt").distinct().collect())
+    daily_batch.publish_daily_tables(spark, events, database, days)
+    return days
 
 
 def warehouse_catalog(spark: SparkSession, tables_dir: str,

@@ -15,26 +15,29 @@ EXACT_PRICE = "CAST(CAST(price AS VARCHAR) AS DECIMAL(24,8))"
 
 VALID_PURCHASE = "event_type = 'purchase' AND price IS NOT NULL AND quantity IS NOT NULL"
 
-# One row per (dt, event_id) with the fixed survivor, normalised, with the UTC hour.
-CLEAN_EVENTS_SQL = f"""
+LANDED_ORDER = ("event_type", "user_id", "session_id", "city", "product_id", "category",
+                "price", "quantity", "order_id", "order_total", "delivery_status",
+                "event_time_iso")
+
+
+def clean_events_sql(source: str = "shop_events", extra_order: tuple[str, ...] = ("arrival_time",)) -> str:
+    """One row per (dt, event_id) with the fixed survivor, normalised, with the UTC hour."""
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in ("event_time",) + LANDED_ORDER + extra_order)
+    return f"""
 SELECT event_id, event_type, user_id, session_id, {TITLE_CASE_CITY} AS city, product_id,
        lower(trim(category)) AS category, price, quantity, order_id, order_total,
        delivery_status, event_time, event_time_iso,
        CAST(((event_time % 86400000) + 86400000) % 86400000 // 3600000 AS INTEGER) AS hour, dt
 FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY dt, event_id
-      ORDER BY event_time ASC NULLS FIRST, event_type ASC NULLS FIRST, user_id ASC NULLS FIRST,
-               session_id ASC NULLS FIRST, city ASC NULLS FIRST, product_id ASC NULLS FIRST,
-               category ASC NULLS FIRST, price ASC NULLS FIRST, quantity ASC NULLS FIRST,
-               order_id ASC NULLS FIRST, order_total ASC NULLS FIRST,
-               delivery_status ASC NULLS FIRST, event_time_iso ASC NULLS FIRST,
-               arrival_time ASC NULLS FIRST) AS survivor
-  FROM shop_events
+  SELECT *, row_number() OVER (PARTITION BY dt, event_id ORDER BY {order}) AS survivor
+  FROM {source}
   WHERE event_id IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NULL
 ) WHERE survivor = 1
 """
 
+
+CLEAN_EVENTS_SQL = clean_events_sql()
+
 ETL_AUDIT_SQL = """
 SELECT dt, raw, kept, raw - kept AS discarded FROM (
   SELECT dt, COUNT(*) AS raw,
@@ -51,8 +54,9 @@ def half_up(num: str, den: str, scale: int) -> str:
             f"CAST((2 * ({num}) * {f} + ({den})) // (2 * ({den})) AS DOUBLE) / {f} END")
 
 
-REVENUE_BY_CATEGORY_SQL = f"""
-WITH clean AS ({CLEAN_EVENTS_SQL}),
+def revenue_by_category_sql(clean: str = CLEAN_EVENTS_SQL) -> str:
+    return f"""
+WITH clean AS ({clean}),
 g AS (
   SELECT dt, category, SUM({CENTS_PRICE} * quantity) AS rev, SUM(quantity) AS items,
          COUNT(DISTINCT order_id) AS orders
@@ -66,8 +70,12 @@ SELECT dt, category, CAST(rev AS DOUBLE) AS revenue, CAST(items AS BIGINT) AS it
 FROM g
 """
 
-CONVERSION_FUNNEL_SQL = f"""
-WITH clean AS ({CLEAN_EVENTS_SQL}),
+
+REVENUE_BY_CATEGORY_SQL = revenue_by_category_sql()
+
+def conversion_funnel_sql(clean: str = CLEAN_EVENTS_SQL) -> str:
+    return f"""
+WITH clean AS ({clean}),
 g AS (
   SELECT dt, category,
          COUNT(*) FILTER (WHERE event_type = 'view') AS views,
@@ -80,8 +88,12 @@ SELECT dt, category, views, cart_adds, purchases,
 FROM g
 """
 
-CART_ABANDONMENT_BY_CITY_SQL = f"""
-WITH clean AS ({CLEAN_EVENTS_SQL}),
+
+CONVERSION_FUNNEL_SQL = conversion_funnel_sql()
+
+def cart_abandonment_by_city_sql(clean: str = CLEAN_EVENTS_SQL) -> str:
+    return f"""
+WITH clean AS ({clean}),
 holders AS (SELECT DISTINCT dt, user_id, city FROM clean WHERE event_type = 'add_to_cart'),
 buyers AS (SELECT DISTINCT dt, user_id FROM clean WHERE {VALID_PURCHASE} AND user_id IS NOT NULL),
 g AS (
@@ -94,6 +106,9 @@ SELECT dt, city, users_with_cart, users_abandoned,
 FROM g
 """
 
+
+CART_ABANDONMENT_BY_CITY_SQL = cart_abandonment_by_city_sql()
+
 DAY_ORDERS_SQL = f"""
 SELECT dt, order_id, MIN(city) AS city, MAX(order_total) AS order_value
 FROM clean WHERE {VALID_PURCHASE} GROUP BY dt, order_id
@@ -118,8 +133,9 @@ FROM ({DAY_ORDERS_SQL}) o
 LEFT JOIN ({ORDER_UPDATES_SQL}) u ON o.dt = u.dt AND o.order_id = u.order_id
 """
 
-DELIVERY_STATUS_BY_CITY_SQL = f"""
-WITH clean AS ({CLEAN_EVENTS_SQL})
+def delivery_status_by_city_sql(clean: str = CLEAN_EVENTS_SQL) -> str:
+    return f"""
+WITH clean AS ({clean})
 SELECT dt, city, current_status, COUNT(*) AS orders,
        CAST(round(SUM(CAST(CAST(order_value AS VARCHAR) AS DECIMAL(24,8))), 2) AS DOUBLE)
            AS total_value,
@@ -128,6 +144,9 @@ FROM ({ENRICH_ORDERS_SQL}) GROUP BY dt, city, current_status
 """
 
 
+DELIVERY_STATUS_BY_CITY_SQL = delivery_status_by_city_sql()
+
+
 def window_ends(size_ms: int, slide_ms: int) -> str:
     """One row per hopping window containing ``event_time``; the window ends at
     ``(event_time // slide + i) * slide``."""
