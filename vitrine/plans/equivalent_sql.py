@@ -157,10 +157,11 @@ def compact_label(ms: str) -> str:
     return f"strftime(epoch_ms({ms}), '%Y%m%d%H%M%S')"
 
 
-TRENDING_PRODUCTS_SQL = f"""
+def trending_products_sql(source: str = "shop_events") -> str:
+    return f"""
 WITH w AS (
   SELECT (event_time // 30000 + i) * 30000 AS wend, product_id, category, event_type
-  FROM shop_events {window_ends(120000, 30000)}
+  FROM {source} {window_ends(120000, 30000)}
   WHERE event_time IS NOT NULL AND product_id IS NOT NULL),
 g AS (
   SELECT wend, product_id, category,
@@ -177,25 +178,36 @@ SELECT {compact_label('wend')} || '#' || CAST(ranking AS VARCHAR) AS rowkey,
 FROM r WHERE ranking <= 5
 """
 
-ALERT_TOTALS_SQL = f"""
+
+TRENDING_PRODUCTS_SQL = trending_products_sql()
+
+def alert_totals_sql(source: str = "shop_events") -> str:
+    return f"""
 SELECT (event_time // 30000 + i) * 30000 AS wend, user_id,
        COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_adds,
        COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases,
        SUM(CASE WHEN event_type = 'add_to_cart' THEN {EXACT_PRICE} * quantity END) AS value,
        MAX(city) AS city
-FROM shop_events {window_ends(180000, 30000)}
+FROM {source} {window_ends(180000, 30000)}
 WHERE event_time IS NOT NULL AND user_id IS NOT NULL
 GROUP BY 1, 2
 """
 
-ABANDONED_CART_ALERTS_SQL = f"""
+
+ALERT_TOTALS_SQL = alert_totals_sql()
+
+def abandoned_cart_alerts_sql(source: str = "shop_events") -> str:
+    return f"""
 SELECT user_id || '#' || {compact_label('wend')} AS rowkey, user_id, city,
        epoch_ms(wend - 180000) AS window_start, epoch_ms(wend) AS window_end,
        cart_adds, CAST(round(value, 2) AS DOUBLE) AS cart_value
-FROM ({ALERT_TOTALS_SQL})
+FROM ({alert_totals_sql(source)})
 WHERE cart_adds > 0 AND purchases = 0 AND value >= 200
 """
 
+
+ABANDONED_CART_ALERTS_SQL = abandoned_cart_alerts_sql()
+
 TOP_N_PER_WINDOW_SQL = """
 WITH g AS (
   SELECT event_time // 3600000 * 3600000 AS wstart, product_id,
