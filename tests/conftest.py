@@ -23,6 +23,7 @@ def spark() -> SparkSession:
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())

@@ -57,8 +57,13 @@ def publish_daily_tables(spark: SparkSession, landed: DataFrame, database: str,
 
 
 def days_present(spark: SparkSession, raw_root: str) -> list[str]:
-    """Arrival days with at least one finished file under ``raw_root``."""
-    listed = spark.read.schema("value string, dt string").text(raw_root).select("dt").distinct()
+    """Arrival days with at least one finished file under ``raw_root``.
+
+    Only the file listing is used: the binary-file source reads no content when
+    just the partition column is selected, so no log line is opened or parsed.
+    """
+    listed = (spark.read.format("binaryFile").load(raw_root)
+                   .select(F.col("dt").cast("string").alias("dt")).distinct())
     return sorted(warehouse.check_day(r.dt) for r in listed.collect())
 
 

@@ -11,9 +11,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job of this library expects. Time zone UTC makes rendered
 # timestamps and default days independent of the machine; AQE coalesces small
-# shuffle partitions and splits skewed join partitions at run time.
+# shuffle partitions and splits skewed join partitions at run time. A file
+# stream re-lists the files of each micro-batch; the listing job gets one task
+# per file up to this parallelism, so keep it near the cluster's core count
+# rather than the default of 10,000 tasks.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

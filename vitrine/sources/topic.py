@@ -129,5 +129,6 @@ def publish_to_mirror(records: DataFrame, mirror: str, batch_id: int) -> None:
     """
     (records.select("topic", F.lit(0).alias("partition"), F.lit(None).cast("long").alias("offset"),
                     "timestamp", "value", F.lit(batch_id).cast("long").alias("batch_id"))
+            .hint("rebalance")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(mirror))
