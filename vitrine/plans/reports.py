@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.money import half_up_ratio, line_amount, money_double
 from vitrine.operators.aggregates import count_where, funnel_counts, type_is
 from vitrine.operators.filters import filter_event_type, filter_valid_purchases, valid_purchase
-from vitrine.operators.joins import enrich_orders
-from vitrine.schema import ADD_TO_CART, DELAYED_STATUS, DELIVERY_UPDATE
+from vitrine.schema import ADD_TO_CART, DELAYED_STATUS, DELIVERY_UPDATE, NO_UPDATE_STATUS
 
 REVENUE_COLUMNS = ["dt", "category", "revenue", "items_sold", "orders", "avg_item_price"]
 FUNNEL_COLUMNS = ["dt", "category", "views", "cart_adds", "purchases",
@@ -104,14 +103,43 @@ def day_orders(clean: DataFrame) -> DataFrame:
             .agg(F.min("city").alias("city"), F.max("order_total").alias("order_value")))
 
 
+def order_summary(clean: DataFrame) -> DataFrame:
+    """Each day's orders with their latest status and delayed flag, in one aggregate.
+
+    Purchase lines and delivery updates of an order meet in the same
+    ``(dt, order_id)`` group, so one shuffle of the cleaned events yields the
+    order's city (least) and value (greatest total) from its valid purchase
+    lines, the status of its update with the greatest ``(event_time, event_id)``
+    and whether any update was exactly the delayed label. Purchases without an
+    order id form one pseudo-order per day, which never has updates. Groups
+    without a valid purchase are not orders and are dropped.
+    """
+    purchase = valid_purchase()
+    update = (F.col("event_type") == F.lit(DELIVERY_UPDATE)) & F.col("order_id").isNotNull()
+    relevant = clean.where(purchase | update)
+    grouped = relevant.groupBy("dt", "order_id").agg(
+        F.max(purchase).alias("_is_order"),
+        F.min(F.when(purchase, F.col("city"))).alias("city"),
+        F.max(F.when(purchase, F.col("order_total"))).alias("order_value"),
+        F.max(update).alias("_has_update"),
+        F.max_by(F.col("delivery_status"), F.when(update, F.struct("event_time", "event_id")))
+         .alias("_latest"),
+        F.max(F.when(update & (F.col("delivery_status") == F.lit(DELAYED_STATUS)), 1)
+               .otherwise(0)).alias("delayed"))
+    return (grouped.where(F.col("_is_order"))
+                   .select("dt", "order_id", "city", "order_value",
+                           F.when(F.col("_has_update"), F.col("_latest"))
+                            .otherwise(F.lit(NO_UPDATE_STATUS)).alias("current_status"),
+                           "delayed"))
+
+
 def delivery_status_by_city(clean: DataFrame) -> DataFrame:
     """Orders, value and delayed orders per day, city and latest delivery status.
 
     Updates of orders bought on other days are ignored; orders without updates
     are reported under the no-update label.
     """
-    enriched = enrich_orders(day_orders(clean), order_updates(clean))
-    return (enriched.groupBy("dt", "city", "current_status")
+    return (order_summary(clean).groupBy("dt", "city", "current_status")
                     .agg(F.count(F.lit(1)).alias("orders"),
                          money_double(F.sum(F.col("order_value").cast("decimal(24,8)")))
                           .alias("total_value"),
