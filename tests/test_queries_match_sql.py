@@ -10,6 +10,7 @@ from vitrine.functions import equivalent_sql as function_sql
 from vitrine.operators import equivalent_sql as operator_sql
 from vitrine.plans import equivalent_sql as plan_sql
 from vitrine.sinks import equivalent_sql as sink_sql
+from vitrine.sources import equivalent_sql as source_sql
 
 CASES = [
     ("clean_events", jobs.clean_events, plan_sql.CLEAN_EVENTS_SQL),
@@ -22,6 +23,9 @@ CASES = [
     ("trending_products", jobs.trending_products, plan_sql.TRENDING_PRODUCTS_SQL),
     ("abandoned_cart_alerts", jobs.abandoned_cart_alerts, plan_sql.ABANDONED_CART_ALERTS_SQL),
     ("top_n_per_window", jobs.top_n_per_window, plan_sql.TOP_N_PER_WINDOW_SQL),
+    ("data_quality_by_day", jobs.data_quality_by_day, plan_sql.DATA_QUALITY_BY_DAY_SQL),
+    ("arrival_lateness_by_day", jobs.arrival_lateness_by_day, plan_sql.ARRIVAL_LATENESS_BY_DAY_SQL),
+    ("decode_json_events", jobs.decode_json_events, source_sql.DECODE_JSON_EVENTS_SQL),
     ("filter_required_fields", jobs.filter_required_fields, operator_sql.FILTER_REQUIRED_FIELDS_SQL),
     ("filter_event_type", jobs.filter_event_type, operator_sql.FILTER_EVENT_TYPE_SQL),
     ("filter_valid_purchases", jobs.filter_valid_purchases, operator_sql.FILTER_VALID_PURCHASES_SQL),

@@ -24,7 +24,7 @@ from vitrine.functions.times import (
     window_end_after,
 )
 from vitrine.operators import aggregates, dedup, filters, joins, projections, ranking
-from vitrine.plans import alerts, cleaning, daily_batch, reports, trending
+from vitrine.plans import alerts, cleaning, daily_batch, quality, reports, trending
 from vitrine.schema import (
     ADD_TO_CART,
     DELIVERY_UPDATE,
@@ -76,6 +76,16 @@ def delivery_status_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.delivery_status_by_city(_clean(spark, tables_dir))
 
 
+def data_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faults per arrival day: missing fields, copies, unknown types, negative prices."""
+    return quality.data_quality_by_day(_events(spark, tables_dir))
+
+
+def arrival_lateness_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late events land per arrival day."""
+    return quality.arrival_lateness_by_day(_events(spark, tables_dir))
+
+
 # --- sliding windows over raw events --------------------------------------------------
 
 def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -220,3 +220,33 @@ SELECT epoch_ms(wstart) AS window_start, epoch_ms(wstart + 3600000) AS window_en
        CAST(ranking AS INTEGER) AS ranking, product_id, views
 FROM r WHERE ranking <= 5
 """
+
+DATA_QUALITY_BY_DAY_SQL = """
+SELECT dt, SUM(n) AS rows, SUM(missing) AS missing_required,
+       SUM(greatest(complete - 1, 0)) AS duplicate_copies, SUM(unknown) AS unknown_type,
+       SUM(negative) AS negative_price, SUM(no_user) AS no_user
+FROM (
+  SELECT dt, event_id, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE event_id IS NULL OR event_type IS NULL OR event_time IS NULL)
+             AS missing,
+         COUNT(*) FILTER (WHERE event_id IS NOT NULL AND event_type IS NOT NULL
+                          AND event_time IS NOT NULL) AS complete,
+         COUNT(*) FILTER (WHERE event_type NOT IN ('view', 'add_to_cart', 'remove_from_cart',
+                                                   'purchase', 'delivery_update')) AS unknown,
+         COUNT(*) FILTER (WHERE price < 0) AS negative,
+         COUNT(*) FILTER (WHERE user_id IS NULL) AS no_user
+  FROM shop_events GROUP BY dt, event_id)
+GROUP BY dt
+"""
+
+ARRIVAL_LATENESS_BY_DAY_SQL = """
+SELECT dt, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE late_ms > 30000) AS late_over_30s,
+       COUNT(*) FILTER (WHERE late_ms > 3600000) AS late_over_1h,
+       COUNT(*) FILTER (WHERE CAST(CAST(epoch_ms(event_time) AS DATE) AS VARCHAR) < dt)
+           AS from_earlier_day,
+       CAST(MAX(floor(late_ms / 1000)) AS BIGINT) AS max_lateness_s
+FROM (SELECT dt, event_time, epoch_us(arrival_time) // 1000 - event_time AS late_ms
+      FROM shop_events WHERE event_time IS NOT NULL)
+GROUP BY dt
+"""

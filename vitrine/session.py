@@ -14,8 +14,13 @@ from pyspark.sql import SparkSession
 # shuffle partitions and splits skewed join partitions at run time. A file
 # stream re-lists the files of each micro-batch; the listing job gets one task
 # per file up to this parallelism, so keep it near the cluster's core count
-# rather than the default of 10,000 tasks.
+# rather than the default of 10,000 tasks. Stream state (open windows per user
+# or product) grows with the traffic, so it is kept in RocksDB off the JVM
+# heap, with changelog checkpoints so a commit writes only what changed.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.adaptive.enabled": "true",
