@@ -28,7 +28,9 @@ def clean_events(landed: DataFrame) -> DataFrame:
     and re-cased; types and statuses are kept as sent.
     """
     order = survivor_order([c for c in landed.columns])
-    valid = filter_required_fields(landed, REQUIRED_EVENT_FIELDS)
+    # The arrival day is a partition value and always present; stating it lets
+    # plans that read the cleaned events twice share one deduplication shuffle.
+    valid = filter_required_fields(landed, REQUIRED_EVENT_FIELDS + ("dt",))
     unique = dedup_by_key(valid, ["dt", "event_id"], order)
     return unique.select(
         *[normalize_city("city").alias("city") if c == "city"
