@@ -7,7 +7,6 @@ from vitrine.plans.equivalent_sql import (
     ENRICH_ORDERS_SQL,
     EXACT_PRICE,
     VALID_PURCHASE,
-    half_up,
 )
 
 WITH_CLEAN = f"WITH clean AS ({CLEAN_EVENTS_SQL})"
