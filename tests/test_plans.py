@@ -82,3 +82,15 @@ def test_count_laws(spark, odd):
         assert 0 <= r.users_abandoned <= r.users_with_cart
     for r in cleaning.etl_audit(events).collect():
         assert 0 <= r.kept <= r.raw and r.discarded == r.raw - r.kept
+
+
+def test_prefix_lookup_is_pushed_into_the_scan(spark, tmp_path):
+    from vitrine.sinks.keyed import KeyedTable
+    table = KeyedTable(spark, str(tmp_path / "keyed"))
+    rows_ = spark.createDataFrame([(f"U{i}#20240101000030", str(i)) for i in range(50)],
+                                  "rowkey string, info string")
+    table.put_batch(rows_, 0)
+    compacted = table.read_compacted(table.compact())
+    plan = physical(KeyedTable.lookup_prefix(compacted, "U7#"))
+    assert "StringStartsWith(rowkey,U7#)" in plan
+    assert [r.info for r in KeyedTable.lookup_prefix(compacted, "U7#").collect()] == ["7"]
