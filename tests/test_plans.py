@@ -94,3 +94,10 @@ def test_prefix_lookup_is_pushed_into_the_scan(spark, tmp_path):
     plan = physical(KeyedTable.lookup_prefix(compacted, "U7#"))
     assert "StringStartsWith(rowkey,U7#)" in plan
     assert [r.info for r in KeyedTable.lookup_prefix(compacted, "U7#").collect()] == ["7"]
+
+
+@pytest.mark.parametrize("name", ["anti_join_non_buyers", "left_join_aggregates", "enrich_orders"])
+def test_two_branch_jobs_share_the_cleaning_shuffle(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    df.collect()
+    assert "ReusedExchange" in physical(df)

@@ -167,7 +167,10 @@ def await_all(queries: list[StreamingQuery]) -> None:
 def late_data_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     """Per micro-batch: input rows, rows dropped by the watermark and the watermark.
 
-    Built from the query's own progress reports, one row per batch.
+    Built from the query's own progress reports, one row per batch. A query
+    keeps its latest ``spark.sql.streaming.numRecentProgressUpdates`` reports
+    (100 by default); raise it before starting a query whose every batch must
+    be reported.
     """
     rows = []
     for progress in query.recentProgress:
