@@ -40,20 +40,36 @@ def yesterday_utc() -> str:
     return (dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)).isoformat()
 
 
+@dataclass
+class Published:
+    """Rows per day: read from the raw logs, and written to each table (None where a
+    long backfill was not counted during the writes)."""
+
+    raw: dict[str, int] | None
+    tables: dict[str, dict[str, int] | None]
+
+
 def publish_daily_tables(spark: SparkSession, landed: DataFrame, database: str,
-                         days: list[str]) -> None:
+                         days: list[str]) -> Published:
     """Clean ``landed`` and publish the five daily tables for ``days``.
 
     The cleaned table is written first; each report then reads the published
     partitions, pruned to the days and to the columns it needs, so no cached
-    blocks are relied on and a lost executor costs only its tasks.
+    blocks are relied on and a lost executor costs only its tasks. Row counts
+    are gathered while the data is written, so nothing is read a second time.
     """
     warehouse.ensure_database(spark, database)
-    warehouse.replace_days(spark, cleaning.clean_events(landed), database, "clean_events", days)
+    observation = None
+    if len(days) <= warehouse.COUNTED_DAYS_LIMIT:
+        landed, observation = warehouse.observe_per_day(landed, days, "raw")
+    written = {"clean_events": warehouse.replace_days(
+        spark, cleaning.clean_events(landed), database, "clean_events", days)}
     published = (spark.table(warehouse.qualified(database, "clean_events"))
                       .where(F.col("dt").isin(days)))
     for table, build in REPORTS:
-        warehouse.replace_days(spark, build(published), database, table, days)
+        written[table] = warehouse.replace_days(spark, build(published), database, table, days)
+    raw = warehouse.observed_counts(observation, days) if observation else None
+    return Published(raw, written)
 
 
 def days_present(spark: SparkSession, raw_root: str) -> list[str]:
@@ -81,8 +97,25 @@ def run_daily_batch(spark: SparkSession, raw_root: str, database: str = warehous
     else:
         days = [warehouse.check_day(day or yesterday_utc())]
         raw = scan_json_day(spark, raw_root, days[0])
-    publish_daily_tables(spark, raw, database, days)
-
+    outcome = publish_daily_tables(spark, raw, database, days)
+    if outcome.raw is not None and all(c is not None for c in outcome.tables.values()):
+        # Counted during the writes: a few numbers per day, no second pass.
+        published = spark.createDataFrame(
+            [(d, t, counts[d]) for t, counts in outcome.tables.items() for d in days],
+            "dt string, table_name string, rows long")
+        kept = outcome.tables["clean_events"]
+        audit = spark.createDataFrame(
+            [(d, outcome.raw[d], kept[d], outcome.raw[d] - kept[d]) for d in days],
+            "dt string, raw long, kept long, discarded long")
+        return DailyBatchResult(days, published, audit)
+    return counted_afterwards(spark, raw, database, days)
+
+
+def counted_afterwards(spark: SparkSession, raw: DataFrame, database: str,
+                       days: list[str]) -> DailyBatchResult:
+    """Counts of a long backfill, read back from the published tables (Parquet
+    answers them from footers) and from a count of the raw days; checkpointed so
+    they keep this run's values."""
     checkpoint_root(spark)
     published = None
     for table in warehouse.DAILY_TABLES:
