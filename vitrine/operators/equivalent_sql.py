@@ -11,9 +11,10 @@ from vitrine.plans.equivalent_sql import (
 
 WITH_CLEAN = f"WITH clean AS ({CLEAN_EVENTS_SQL})"
 
+# Landed columns; the arrival instant as a UTC timestamp without zone, as Spark returns it.
 LANDED = ("event_id, event_type, user_id, session_id, city, product_id, category, price, "
           "quantity, order_id, order_total, delivery_status, event_time, event_time_iso, dt, "
-          "arrival_time")
+          "timezone('UTC', arrival_time) AS arrival_time")
 
 FILTER_REQUIRED_FIELDS_SQL = f"""
 SELECT {LANDED} FROM shop_events
