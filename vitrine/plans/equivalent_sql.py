@@ -222,9 +222,10 @@ FROM r WHERE ranking <= 5
 """
 
 DATA_QUALITY_BY_DAY_SQL = """
-SELECT dt, SUM(n) AS rows, SUM(missing) AS missing_required,
-       SUM(greatest(complete - 1, 0)) AS duplicate_copies, SUM(unknown) AS unknown_type,
-       SUM(negative) AS negative_price, SUM(no_user) AS no_user
+SELECT dt, CAST(SUM(n) AS BIGINT) AS rows, CAST(SUM(missing) AS BIGINT) AS missing_required,
+       CAST(SUM(greatest(complete - 1, 0)) AS BIGINT) AS duplicate_copies,
+       CAST(SUM(unknown) AS BIGINT) AS unknown_type,
+       CAST(SUM(negative) AS BIGINT) AS negative_price, CAST(SUM(no_user) AS BIGINT) AS no_user
 FROM (
   SELECT dt, event_id, COUNT(*) AS n,
          COUNT(*) FILTER (WHERE event_id IS NULL OR event_type IS NULL OR event_time IS NULL)
