@@ -345,7 +345,7 @@ def decode_json_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- keyed tables ------------------------------------------------------------------------------
 
-def _resolved_alerts(spark: SparkSession, tables_dir: str) -> KeyedTable:
+def _imported_alert_puts(spark: SparkSession, tables_dir: str) -> KeyedTable:
     table = KeyedTable(spark, scratch_path(spark, "keyed-alerts"))
     table.put_batches(read_table(spark, tables_dir, ALERT_PUTS))
     return table
@@ -353,23 +353,23 @@ def _resolved_alerts(spark: SparkSession, tables_dir: str) -> KeyedTable:
 
 def upsert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve keyed alert writes and compact them, sorted by key, into a new location."""
-    table = _resolved_alerts(spark, tables_dir)
+    table = _imported_alert_puts(spark, tables_dir)
     return table.read_compacted(table.compact())
 
 
 def lookup_by_key_prefix(spark: SparkSession, tables_dir: str,
                          user: str = "U999000001") -> DataFrame:
-    table = _resolved_alerts(spark, tables_dir)
+    table = _imported_alert_puts(spark, tables_dir)
     return KeyedTable.lookup_prefix(table.read_compacted(table.compact()), user + "#")
 
 
 def scan_keys_forward(spark: SparkSession, tables_dir: str, limit: int = 3) -> DataFrame:
-    table = _resolved_alerts(spark, tables_dir)
+    table = _imported_alert_puts(spark, tables_dir)
     return KeyedTable.scan_forward(table.read_compacted(table.compact()), limit)
 
 
 def count_keyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = _resolved_alerts(spark, tables_dir)
+    table = _imported_alert_puts(spark, tables_dir)
     return table.count_keys()
 
 
