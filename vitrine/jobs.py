@@ -86,6 +86,11 @@ def arrival_lateness_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.arrival_lateness_by_day(_events(spark, tables_dir))
 
 
+def delivery_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from purchase to shipping and delivery, per purchase day."""
+    return quality.delivery_lead_times(_clean(spark, tables_dir))
+
+
 # --- sliding windows over raw events --------------------------------------------------
 
 def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -251,3 +251,38 @@ FROM (SELECT dt, event_time, epoch_us(arrival_time) // 1000 - event_time AS late
       FROM shop_events WHERE event_time IS NOT NULL)
 GROUP BY dt
 """
+
+
+def _hours(total: str, count: str) -> str:
+    """Exact half-up hours with two decimals from a millisecond sum (may be negative)."""
+    den = f"({count}) * 3600000"
+    return (f"CASE WHEN ({count}) = 0 OR ({total}) IS NULL THEN NULL ELSE "
+            f"(CASE WHEN ({total}) < 0 THEN -1 ELSE 1 END) * "
+            f"CAST((2 * abs({total}) * 100 + {den}) // (2 * {den}) AS DOUBLE) / 100 END")
+
+
+DELIVERY_LEAD_TIMES_SQL = f"""
+WITH clean AS ({CLEAN_EVENTS_SQL}),
+o AS (SELECT order_id, MIN(event_time) AS bought FROM clean
+      WHERE {VALID_PURCHASE} AND order_id IS NOT NULL GROUP BY order_id),
+u AS (SELECT order_id,
+             MIN(CASE WHEN delivery_status = 'enviado' THEN event_time END) AS shipped,
+             MIN(CASE WHEN delivery_status = 'entregue' THEN event_time END) AS delivered,
+             BOOL_OR(delivery_status = 'atrasado') AS delayed
+      FROM clean WHERE event_type = 'delivery_update' AND order_id IS NOT NULL GROUP BY order_id),
+m AS (SELECT CAST(CAST(epoch_ms(o.bought) AS DATE) AS VARCHAR) AS purchase_day,
+             u.shipped - o.bought AS ship, u.delivered - o.bought AS deliver,
+             COALESCE(u.delayed, false) AS delayed
+      FROM o LEFT JOIN u ON o.order_id = u.order_id),
+g AS (SELECT purchase_day, COUNT(*) AS orders, COUNT(ship) AS shipped, COUNT(deliver) AS delivered,
+             COUNT(*) FILTER (WHERE delayed) AS delayed,
+             SUM(ship) AS ship_sum, MAX(ship) AS ship_max,
+             SUM(deliver) AS deliver_sum, MAX(deliver) AS deliver_max
+      FROM m GROUP BY purchase_day)
+SELECT purchase_day, orders, shipped, delivered, delayed,
+       {_hours('ship_sum', 'shipped')} AS avg_hours_to_ship,
+       {_hours('ship_max', '1')} AS max_hours_to_ship,
+       {_hours('deliver_sum', 'delivered')} AS avg_hours_to_deliver,
+       {_hours('deliver_max', '1')} AS max_hours_to_deliver
+FROM g
+"""

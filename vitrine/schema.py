@@ -74,5 +74,7 @@ ADD_TO_CART = "add_to_cart"
 REMOVE_FROM_CART = "remove_from_cart"
 PURCHASE = "purchase"
 DELIVERY_UPDATE = "delivery_update"
+SHIPPED_STATUS = "enviado"
+DELIVERED_STATUS = "entregue"
 DELAYED_STATUS = "atrasado"
 NO_UPDATE_STATUS = "sem_atualizacao"
