@@ -27,6 +27,7 @@ CASES = [
     ("arrival_lateness_by_day", jobs.arrival_lateness_by_day, plan_sql.ARRIVAL_LATENESS_BY_DAY_SQL),
     ("decode_json_events", jobs.decode_json_events, source_sql.DECODE_JSON_EVENTS_SQL),
     ("delivery_lead_times", jobs.delivery_lead_times, plan_sql.DELIVERY_LEAD_TIMES_SQL),
+    ("hourly_city_funnel", jobs.hourly_city_funnel, plan_sql.HOURLY_CITY_FUNNEL_SQL),
     ("filter_required_fields", jobs.filter_required_fields, operator_sql.FILTER_REQUIRED_FIELDS_SQL),
     ("filter_event_type", jobs.filter_event_type, operator_sql.FILTER_EVENT_TYPE_SQL),
     ("filter_valid_purchases", jobs.filter_valid_purchases, operator_sql.FILTER_VALID_PURCHASES_SQL),

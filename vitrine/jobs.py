@@ -76,6 +76,11 @@ def delivery_status_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.delivery_status_by_city(_clean(spark, tables_dir))
 
 
+def hourly_city_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel counts and rates per day, city and event hour."""
+    return reports.hourly_city_funnel(_clean(spark, tables_dir))
+
+
 def data_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Faults per arrival day: missing fields, copies, unknown types, negative prices."""
     return quality.data_quality_by_day(_events(spark, tables_dir))

@@ -286,3 +286,17 @@ SELECT purchase_day, orders, shipped, delivered, delayed,
        {_hours('deliver_max', '1')} AS max_hours_to_deliver
 FROM g
 """
+
+HOURLY_CITY_FUNNEL_SQL = f"""
+WITH clean AS ({CLEAN_EVENTS_SQL}),
+g AS (
+  SELECT dt, city, hour,
+         COUNT(*) FILTER (WHERE event_type = 'view') AS views,
+         COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_adds,
+         COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases
+  FROM clean GROUP BY dt, city, hour)
+SELECT dt, city, hour, views, cart_adds, purchases,
+       {half_up('cart_adds', 'views', 4)} AS view_to_cart_rate,
+       {half_up('purchases', 'cart_adds', 4)} AS cart_to_purchase_rate
+FROM g
+"""

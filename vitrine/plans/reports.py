@@ -57,6 +57,18 @@ def conversion_funnel(clean: DataFrame) -> DataFrame:
         half_up_ratio("purchases", "cart_adds", 4).alias("cart_to_purchase_rate"))
 
 
+def hourly_city_funnel(clean: DataFrame) -> DataFrame:
+    """Views, cart additions and purchases per day, city and event hour (UTC), with
+    the two step rates, to show when each city's shoppers convert. One aggregate;
+    events, not users, are counted."""
+    counted = (clean.groupBy("dt", "city", "hour")
+                    .agg(*[count_where(p).alias(name) for name, p in funnel_counts().items()]))
+    return counted.select(
+        "dt", "city", "hour", "views", "cart_adds", "purchases",
+        half_up_ratio("cart_adds", "views", 4).alias("view_to_cart_rate"),
+        half_up_ratio("purchases", "cart_adds", 4).alias("cart_to_purchase_rate"))
+
+
 def cart_abandonment_by_city(clean: DataFrame) -> DataFrame:
     """Share of cart holders per day and city who made no valid purchase that day.
 
