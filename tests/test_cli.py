@@ -37,3 +37,8 @@ def test_compact_and_lookup_commands(spark, tmp_path, capsys):
     assert main(["lookup", "--compacted", compacted, "--user", "U1"]) == 0
     out = capsys.readouterr().out
     assert "U1#20240101000030" in out and "U10#" not in out
+
+
+def test_run_command_shows_a_job(spark, sf0001, capsys):
+    assert main(["run", "etl_audit", "--tables", sf0001]) == 0
+    assert "discarded" in capsys.readouterr().out

@@ -7,7 +7,9 @@ Commands:
 * ``ingest``  fan finished log files out to the raw archive and the event topic;
 * ``stream``  run the trending and cart-alert queries from the event topic;
 * ``compact`` write the current rows of a keyed table, sorted by key, to a new folder;
-* ``lookup``  print the current rows of a compacted keyed table for one user.
+* ``lookup``  print the current rows of a compacted keyed table for one user;
+* ``run``     run any job of ``vitrine.jobs`` over a folder of landed tables and
+  show its rows or write them as Parquet.
 
 Tables persist across runs in whatever catalog the session uses; with the
 built-in in-memory catalog they live for one process only.
@@ -62,9 +64,24 @@ def _parser() -> argparse.ArgumentParser:
     lookup = sub.add_parser("lookup", help="alerts of one user from a compacted keyed table")
     lookup.add_argument("--compacted", required=True)
     lookup.add_argument("--user", required=True)
+
+    run = sub.add_parser("run", help="run one job over a folder of landed tables")
+    run.add_argument("job", help="a function name of vitrine.jobs, e.g. revenue_by_category")
+    run.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
+    run.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    run.add_argument("--show", type=int, default=20, help="rows to show")
     return parser
 
 
+def job_names() -> list[str]:
+    """The runnable jobs: public functions of ``vitrine.jobs``."""
+    import inspect
+
+    from vitrine import jobs
+    return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+                  if fn.__module__ == jobs.__name__ and not name.startswith("_"))
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(master=args.master)
@@ -96,6 +113,15 @@ def main(argv: list[str] | None = None) -> int:
         continuous.await_all(queries)
     elif args.command == "compact":
         print(KeyedTable(spark, args.table).compact())
+    elif args.command == "run":
+        from vitrine import jobs
+        if args.job not in job_names():
+            raise SystemExit(f"unknown job {args.job!r}; one of: {', '.join(job_names())}")
+        result = getattr(jobs, args.job)(spark, args.tables)
+        if args.output:
+            result.write.mode("errorifexists").parquet(args.output)
+        else:
+            result.show(args.show, truncate=False)
     elif args.command == "lookup":
         rows = KeyedTable.lookup_prefix(spark.read.parquet(args.compacted), args.user + "#")
         rows.orderBy("rowkey").show(1000, truncate=False)
