@@ -12,6 +12,7 @@ import os
 import time
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -143,3 +144,27 @@ def test_fanout_delivers_each_line_once_per_sink(spark, tmp_path):
     assert published == sorted(line for _, line in archived)
     parsed = scan_json_day(spark, archive, "2024-01-01")
     assert parsed.count() == 2
+
+
+def test_replayed_batch_writes_each_sink_once(spark, tmp_path):
+    """A batch that fails after its first sink is replayed on restart; the replay
+    rewrites that sink's batch instead of adding to it."""
+    spool = tmp_path / "spool"
+    spool.mkdir()
+    lines = [view("a", 5), view("b", 6), "", "{broken"]
+    (spool / "a.json").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    hot, cold = str(tmp_path / "hot"), str(tmp_path / "cold")
+    checkpoint = str(tmp_path / "ck")
+
+    def failing_cold(batch, batch_id):
+        raise RuntimeError("cold path unavailable")  # made-up outage for the test
+
+    first = {"hot": ingest.lines_sink(hot), "cold": failing_cold}
+    query = ingest.start_fanout(spark, str(spool), checkpoint, first, ONCE)
+    with pytest.raises(Exception, match="cold path unavailable"):
+        continuous.await_all([query])
+    assert spark.read.parquet(hot).count() == len(lines)
+    second = {"hot": ingest.lines_sink(hot), "cold": ingest.archive_sink(cold)}
+    continuous.await_all([ingest.start_fanout(spark, str(spool), checkpoint, second, ONCE)])
+    assert sorted(r.line for r in ingest.read_lines(spark, hot).collect()) == sorted(lines)
+    assert sorted(r.line for r in ingest.read_archive(spark, cold).collect()) == sorted(lines)
