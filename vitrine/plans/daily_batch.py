@@ -42,10 +42,9 @@ def yesterday_utc() -> str:
 
 @dataclass
 class Published:
-    """Rows per day: read from the raw logs, and written to each table (None where a
-    long backfill was not counted during the writes)."""
+    """Rows written per day to each table (None where a long backfill was not
+    counted during the writes)."""
 
-    raw: dict[str, int] | None
     tables: dict[str, dict[str, int] | None]
 
 
@@ -55,21 +54,18 @@ def publish_daily_tables(spark: SparkSession, landed: DataFrame, database: str,
 
     The cleaned table is written first; each report then reads the published
     partitions, pruned to the days and to the columns it needs, so no cached
-    blocks are relied on and a lost executor costs only its tasks. Row counts
-    are gathered while the data is written, so nothing is read a second time.
+    blocks are relied on and a lost executor costs only its tasks. Rows written
+    are counted in the final stage of each write, where Spark applies each
+    task's counts once even when tasks are retried.
     """
     warehouse.ensure_database(spark, database)
-    observation = None
-    if len(days) <= warehouse.COUNTED_DAYS_LIMIT:
-        landed, observation = warehouse.observe_per_day(landed, days, "raw")
     written = {"clean_events": warehouse.replace_days(
         spark, cleaning.clean_events(landed), database, "clean_events", days)}
     published = (spark.table(warehouse.qualified(database, "clean_events"))
                       .where(F.col("dt").isin(days)))
     for table, build in REPORTS:
         written[table] = warehouse.replace_days(spark, build(published), database, table, days)
-    raw = warehouse.observed_counts(observation, days) if observation else None
-    return Published(raw, written)
+    return Published(written)
 
 
 def days_present(spark: SparkSession, raw_root: str) -> list[str]:
@@ -98,14 +94,16 @@ def run_daily_batch(spark: SparkSession, raw_root: str, database: str = warehous
         days = [warehouse.check_day(day or yesterday_utc())]
         raw = scan_json_day(spark, raw_root, days[0])
     outcome = publish_daily_tables(spark, raw, database, days)
-    if outcome.raw is not None and all(c is not None for c in outcome.tables.values()):
-        # Counted during the writes: a few numbers per day, no second pass.
+    if all(c is not None for c in outcome.tables.values()):
+        # Raw rows per day need only the partition column, so Spark counts the
+        # parsed records without materialising their fields.
+        raw_rows = {r.dt: r["count"] for r in raw.groupBy("dt").count().collect()}
         published = spark.createDataFrame(
             [(d, t, counts[d]) for t, counts in outcome.tables.items() for d in days],
             "dt string, table_name string, rows long")
         kept = outcome.tables["clean_events"]
         audit = spark.createDataFrame(
-            [(d, outcome.raw[d], kept[d], outcome.raw[d] - kept[d]) for d in days],
+            [(d, raw_rows.get(d, 0), kept[d], raw_rows.get(d, 0) - kept[d]) for d in days],
             "dt string, raw long, kept long, discarded long")
         return DailyBatchResult(days, published, audit)
     return counted_afterwards(spark, raw, database, days)
