@@ -27,12 +27,13 @@ DEFAULT_TOPIC = "shop.events"
 def kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
                  start: str = "latest", max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic; ``start`` is ``latest``, ``earliest`` or a JSON
-    object of offsets per partition. Offsets are kept in the query's checkpoint."""
+    object of offsets per partition. Offsets are kept in the query's checkpoint.
+    Spark's default of failing when offsets have been deleted by the broker is
+    kept, so records are never skipped silently."""
     reader = (spark.readStream.format("kafka")
                    .option("kafka.bootstrap.servers", servers)
                    .option("subscribe", topic)
-                   .option("startingOffsets", start)
-                   .option("failOnDataLoss", "false"))
+                   .option("startingOffsets", start))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select(*TOPIC_COLUMNS)
