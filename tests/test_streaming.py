@@ -168,3 +168,19 @@ def test_replayed_batch_writes_each_sink_once(spark, tmp_path):
     continuous.await_all([ingest.start_fanout(spark, str(spool), checkpoint, second, ONCE)])
     assert sorted(r.line for r in ingest.read_lines(spark, hot).collect()) == sorted(lines)
     assert sorted(r.line for r in ingest.read_archive(spark, cold).collect()) == sorted(lines)
+
+
+def test_late_flushed_old_file_is_still_read(spark, tmp_path):
+    spool = tmp_path / "spool"
+    spool.mkdir()
+    (spool / "new.json").write_text(view("a", 5) + "\n", encoding="utf-8")
+    sink, checkpoint = str(tmp_path / "lines"), str(tmp_path / "ck")
+    sinks = {"lines": ingest.lines_sink(sink)}
+    continuous.await_all([ingest.start_fanout(spark, str(spool), checkpoint, sinks, ONCE)])
+    # A file finished a month ago is flushed into the spool only now.
+    (spool / "old.json").write_text(view("b", 5) + "\n", encoding="utf-8")
+    month_ago = time.time() - 30 * 86400
+    os.utime(spool / "old.json", (month_ago, month_ago))
+    continuous.await_all([ingest.start_fanout(spark, str(spool), checkpoint, sinks, ONCE)])
+    assert sorted(r.line for r in ingest.read_lines(spark, sink).collect()) == sorted(
+        [view("a", 5), view("b", 5)])

@@ -33,6 +33,11 @@ def scan_json_day(spark: SparkSession, root: str, day: str | None = None) -> Dat
                   .select(*RAW_DAY_SCHEMA.fieldNames()))
 
 
+# A file stream ignores files much older than the newest file it has seen (7 days
+# by default). Finished logs can be flushed late, so nothing is ignored for age.
+MAX_FILE_AGE = "3650d"
+
+
 def finished_lines_stream(spark: SparkSession, spool: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """New finished log files of a spool folder as a stream of raw lines.
@@ -42,7 +47,7 @@ def finished_lines_stream(spark: SparkSession, spool: str,
     after a restart only new files are read; lines appended to a file already
     read are not read again, which is why producers publish finished files.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(spool).selectExpr(

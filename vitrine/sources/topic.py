@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.times import event_timestamp
+from vitrine.sources.raw_files import MAX_FILE_AGE
 from vitrine.schema import STREAM_EVENT_COLUMNS, STREAM_EVENT_SCHEMA, TOPIC_COLUMNS, TOPIC_SCHEMA
 
 DEFAULT_TOPIC = "shop.events"
@@ -66,7 +67,7 @@ def mirror_stream(spark: SparkSession, mirror: str, start: str = "latest",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a topic mirror folder; files already read are remembered in the
     query's checkpoint, so a restart continues where it stopped."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.parquet(mirror).select(*TOPIC_COLUMNS)
