@@ -184,3 +184,17 @@ def test_late_flushed_old_file_is_still_read(spark, tmp_path):
     continuous.await_all([ingest.start_fanout(spark, str(spool), checkpoint, sinks, ONCE)])
     assert sorted(r.line for r in ingest.read_lines(spark, sink).collect()) == sorted(
         [view("a", 5), view("b", 5)])
+
+
+def test_lines_keep_carriage_returns(spark, tmp_path):
+    spool = tmp_path / "spool"
+    spool.mkdir()
+    (spool / "a.json").write_bytes(b'{"a": 1}\r\nx\ry\n')  # made-up lines with stray returns
+    sink, archive = str(tmp_path / "lines"), str(tmp_path / "archive")
+    sinks = {"lines": ingest.lines_sink(sink), "archive": ingest.archive_sink(archive)}
+    continuous.await_all([ingest.start_fanout(spark, str(spool), str(tmp_path / "ck"), sinks,
+                                              ONCE)])
+    want = sorted(['{"a": 1}\r', "x\ry"])
+    assert sorted(r.line for r in ingest.read_lines(spark, sink).collect()) == want
+    assert sorted(r.line for r in ingest.read_archive(spark, archive).collect()) == want
+    assert scan_json_day(spark, archive).count() == 2

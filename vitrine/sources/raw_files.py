@@ -24,7 +24,10 @@ def scan_json_day(spark: SparkSession, root: str, day: str | None = None) -> Dat
     With ``day`` only that folder is listed, and a missing folder raises
     ``PATH_NOT_FOUND`` instead of silently yielding an empty day.
     """
-    reader = spark.read.schema(RAW_DAY_SCHEMA).option("mode", "PERMISSIVE")
+    # One line per "\n": a stray carriage return stays inside its line, so such a
+    # line is one malformed row rather than two.
+    reader = (spark.read.schema(RAW_DAY_SCHEMA).option("mode", "PERMISSIVE")
+                   .option("lineSep", "\n"))
     root = root.rstrip("/")
     if day is None:
         return reader.json(root).select(*RAW_DAY_SCHEMA.fieldNames())
@@ -47,7 +50,9 @@ def finished_lines_stream(spark: SparkSession, spool: str,
     after a restart only new files are read; lines appended to a file already
     read are not read again, which is why producers publish finished files.
     """
-    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
+    # Lines end at "\n" only, so a carriage return inside a line is kept as sent.
+    reader = (spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
+                   .option("lineSep", "\n"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(spool).selectExpr(
