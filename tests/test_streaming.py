@@ -198,3 +198,19 @@ def test_lines_keep_carriage_returns(spark, tmp_path):
     assert sorted(r.line for r in ingest.read_lines(spark, sink).collect()) == want
     assert sorted(r.line for r in ingest.read_archive(spark, archive).collect()) == want
     assert scan_json_day(spark, archive).count() == 2
+
+
+def test_latest_start_on_a_published_mirror(spark, tmp_path):
+    """Records published to a mirror carry no offsets; ``latest`` then starts after
+    the newest append time present at subscription."""
+    from vitrine.sources.topic import lines_as_records, publish_to_mirror
+    mirror = str(tmp_path / "mirror")
+    old = spark.createDataFrame([(view("a", 5), dt.datetime(2024, 1, 1))],
+                                "line string, arrival_time timestamp")
+    publish_to_mirror(lines_as_records(old, timestamp="arrival_time"), mirror, 0)
+    records = read_topic(spark, mirror=mirror, start="latest")
+    sink, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    query = (records.writeStream.format("parquet").option("path", sink)
+                    .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    continuous.await_all([query])
+    assert spark.read.parquet(sink).count() == 0

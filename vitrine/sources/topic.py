@@ -43,16 +43,18 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
 def start_positions(spark: SparkSession, mirror: str, start: str) -> DataFrame | None:
     """Per-partition first offset to read from a mirror, or None to read everything.
 
-    ``latest`` starts after the records present now. A JSON object maps topic
-    to ``{partition: offset}``, with -2 meaning earliest and -1 latest, as Kafka
-    does. The result has one row per topic partition.
+    ``latest`` starts after the records present now: by offset, or by append
+    time for records published to a mirror without offsets. A JSON object maps
+    topic to ``{partition: offset}``, with -2 meaning earliest and -1 latest, as
+    Kafka does. The result has one row per topic partition.
     """
     if start == "earliest":
         return None
     present = (spark.read.schema(TOPIC_SCHEMA).parquet(mirror)
-                    .groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end")))
+                    .groupBy("topic", "partition")
+                    .agg((F.max("offset") + 1).alias("_end"), F.max("timestamp").alias("_after")))
     if start == "latest":
-        return present.select("topic", "partition", F.col("_end").alias("_start"))
+        return present.select("topic", "partition", F.col("_end").alias("_start"), "_after")
     wanted = [(t, int(p), int(o)) for t, parts in json.loads(start).items()
               for p, o in parts.items()]
     given = spark.createDataFrame(wanted, "topic string, partition int, _given long")
@@ -60,7 +62,8 @@ def start_positions(spark: SparkSession, mirror: str, start: str) -> DataFrame |
                    .select("topic", "partition",
                            F.when(F.col("_given") == -1, F.col("_end"))
                             .when(F.col("_given") >= 0, F.col("_given"))
-                            .otherwise(F.lit(0)).alias("_start")))
+                            .otherwise(F.lit(0)).alias("_start"),
+                           F.when(F.col("_given") == -1, F.col("_after")).alias("_after")))
 
 
 def mirror_stream(spark: SparkSession, mirror: str, start: str = "latest",
@@ -75,9 +78,12 @@ def mirror_stream(spark: SparkSession, mirror: str, start: str = "latest",
     if starts is None:
         return records
     # One row per topic partition: a stream-static join with a bounded side.
+    by_offset = F.col("offset").isNotNull() & F.col("_start").isNotNull()
+    kept = (F.when(by_offset, F.col("offset") >= F.col("_start"))
+             .when(F.col("_after").isNotNull(), F.col("timestamp") > F.col("_after"))
+             .otherwise(F.lit(True)))
     return (records.join(F.broadcast(starts), ["topic", "partition"], "left")
-                   .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
-                   .select(*TOPIC_COLUMNS))
+                   .where(kept).select(*TOPIC_COLUMNS))
 
 
 def read_topic(spark: SparkSession, *, servers: str | None = None, mirror: str | None = None,
