@@ -214,3 +214,21 @@ def test_latest_start_on_a_published_mirror(spark, tmp_path):
                     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     continuous.await_all([query])
     assert spark.read.parquet(sink).count() == 0
+
+
+def test_a_failing_query_stops_its_partners(spark, tmp_path):
+    spool = tmp_path / "spool"
+    spool.mkdir()
+    (spool / "a.json").write_text(view("a", 5) + "\n", encoding="utf-8")
+
+    def broken(batch, batch_id):
+        raise RuntimeError("sink rejected the batch")  # made-up failure for the test
+
+    steady = ingest.start_fanout(spark, str(spool), str(tmp_path / "ck1"),
+                                 {"lines": ingest.lines_sink(str(tmp_path / "out"))},
+                                 Trigger("1 second"))
+    failing = ingest.start_fanout(spark, str(spool), str(tmp_path / "ck2"), {"bad": broken},
+                                  ONCE)
+    with pytest.raises(Exception, match="sink rejected the batch"):
+        continuous.await_all([failing, steady])
+    assert not steady.isActive

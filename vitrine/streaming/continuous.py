@@ -156,12 +156,16 @@ def watermark_of(spark: SparkSession, sink: str, delay_seconds: int = 10) -> Dat
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to finish; the first failure is raised."""
-    for query in queries:
-        query.awaitTermination()
-    for query in queries:
-        if query.exception():
-            raise query.exception()
+    """Wait for every query to finish. If one fails, the others are stopped (their
+    checkpoints keep their progress) and the failure is raised."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    except Exception:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+        raise
 
 
 def late_data_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
