@@ -15,9 +15,6 @@ from vitrine.operators.filters import filter_event_type, filter_valid_purchases,
 from vitrine.schema import ADD_TO_CART, DELAYED_STATUS, DELIVERY_UPDATE, NO_UPDATE_STATUS
 
 REVENUE_COLUMNS = ["dt", "category", "revenue", "items_sold", "orders", "avg_item_price"]
-FUNNEL_COLUMNS = ["dt", "category", "views", "cart_adds", "purchases",
-                  "view_to_cart_rate", "cart_to_purchase_rate"]
-ABANDONMENT_COLUMNS = ["dt", "city", "users_with_cart", "users_abandoned", "abandonment_rate"]
 DELIVERY_COLUMNS = ["dt", "city", "current_status", "orders", "total_value", "delayed_orders"]
 
 

@@ -54,20 +54,6 @@ TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 ALERT_INFO_FIELDS = ["user_id", "city", "window_start", "window_end", "cart_adds", "cart_value"]
 ALERT_INFO_TYPE = T.StructType([T.StructField(n, T.StringType(), True) for n in ALERT_INFO_FIELDS])
 
-# Payload of a keyed trending row.
-TRENDING_INFO_FIELDS = ["window_start", "window_end", "ranking", "product_id", "category",
-                        "views", "cart_adds"]
-TRENDING_INFO_TYPE = T.StructType(
-    [T.StructField(n, T.StringType(), True) for n in TRENDING_INFO_FIELDS])
-
-# Keyed puts: one row per write of a row key.
-KEYED_PUT_SCHEMA = T.StructType([
-    T.StructField("rowkey", T.StringType(), True),
-    T.StructField("batch_id", T.LongType(), True),
-    T.StructField("written_at", T.TimestampType(), True),
-    T.StructField("info", ALERT_INFO_TYPE, True),
-])
-
 # Event type and delivery status labels used by the reports.
 VIEW = "view"
 ADD_TO_CART = "add_to_cart"
