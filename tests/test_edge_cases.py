@@ -174,3 +174,26 @@ def test_cart_alerts(spark):
     assert ends["U5"] == [330]
     assert "U2" not in ends
     assert {a.cart_value for a in alerts if a.user_id == "U1"} == {200.0}
+
+
+def test_scan_types_fields_strictly_where_spark_can(spark, tmp_path):
+    """Made-up lines with numbers sent as text, escapes, extra fields and junk."""
+    day = tmp_path / "raw" / "dt=2024-01-03"
+    day.mkdir(parents=True)
+    lines = [
+        '{"event_id": "q1", "price": "49,90", "quantity": "2", "event_time": "123"}',
+        '{"event_id": "q2", "city": "S\\u00e3o Paulo", "price": 49, "quantity": 2, '
+        '"event_time": 1704103200000, "app_version": "9.1", "referrer": "' + "x" * 5000 + '"}',
+        '{"event_id": "q3", "event_time": 1.5}',
+        "[1, 2]",
+        "\t",
+    ]
+    (day / "a.json").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = {r.event_id: r for r in scan_json_day(spark, str(tmp_path / "raw"), "2024-01-03")
+           .collect()}
+    assert len(got) == 4 and None in got
+    assert (got["q1"].price, got["q1"].quantity, got["q1"].event_time) == (None, None, None)
+    assert (got["q2"].city, got["q2"].price, got["q2"].quantity) == ("São Paulo", 49.0, 2)
+    assert got["q2"].event_time == 1704103200000 and got["q3"].event_time is None
+    junk = got[None].asDict()
+    assert junk.pop("dt") == "2024-01-03" and all(v is None for v in junk.values())
