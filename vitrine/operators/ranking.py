@@ -51,7 +51,7 @@ def sort_with_position(df: DataFrame, major: str, order: Sequence[Column],
     """
     w = Window.partitionBy(major).orderBy(*order)
     within = df.withColumn("_within", F.row_number().over(w))
-    counts = df.groupBy(major).agg(F.count(F.lit(1)).alias("_n"))
+    counts = within.groupBy(major).agg(F.max("_within").alias("_n"))
     offsets = counts.select(
         major,
         (F.sum("_n").over(Window.orderBy(F.col(major).asc_nulls_first())
