@@ -42,7 +42,7 @@ def signatures(text: Column) -> Column:
     A text of one word is its own only signature.
     """
     words = F.regexp_replace(F.lower(text), r"[^\p{L}]+", " ")
-    anchored = F.regexp_replace(words, rf"(?<![^ ])(?:(?:{'|'.join(dict.fromkeys(ANCHORS))}) )+", MARK)
+    anchored = F.regexp_replace(words, rf"(?<![^ ])(?:{'|'.join(dict.fromkeys(ANCHORS))}) ", MARK)
 
     def pair(word: Column, following: Column) -> Column:
         return F.hash(F.ltrim(word, F.lit(MARK)), F.ltrim(following, F.lit(MARK)))
