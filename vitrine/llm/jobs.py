@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import (
     id_files,
+    line_dedup,
     mixing,
     packing,
     quality_classifier,
@@ -90,3 +91,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         spot_signatures.as_text(F.col("edited_signatures")).alias("edited_fingerprint"),
         spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
         spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs).select("doc.doc_id", "n_lines", "n_removed", "doc.text")

@@ -17,18 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+from vitrine.llm.columns import BLANKS, WORD, word_count
+
 WEIGHTS = (5, 2, 1)
 # Heavily weighted sources are used more at the start, lightly weighted ones at the end.
 TILTS = (-0.3, 0.0, 0.6)
 RANGE_BITS = 12
 
 
-def word_count(text: Column) -> Column:
-    """Number of words in a text; a missing text has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-
-
 def source_targets(source_sizes: DataFrame, weights: Sequence[int] = WEIGHTS,
                    tilts: Sequence[float] = TILTS, passes: int = 3) -> DataFrame:
     """Words to take from each source, from one row (source, source_size) per source.
@@ -116,13 +112,10 @@ def mixed_documents(docs: DataFrame, columns: Sequence[str], **options) -> DataF
     A document used several times comes several times; the text of a use that
     takes only some of its words ends after the last of them.
     """
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)),
-                                       1, F.col("words").cast("int")), "")
+    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"{BLANKS}*{WORD}"), F.lit(0)),
+                                       1, F.col("use.words").cast("int")), "")
+    text = F.when(F.col("use.words") < F.col("size"), first_words).otherwise(F.col("text"))
     used = (mix_sources(docs, carry=columns, **options)
-            .select("doc", "size", F.explode("uses").alias("use"))
-            .select("doc.*", F.col("size").alias("__size"), F.col("use.words").alias("words"),
-                    F.col("use.position").alias("__position")) if "words" not in columns else None)
-    if used is None:
-        raise ValueError("a column of the documents may not be called words")
-    return (used.withColumn("text", F.when(F.col("words") < F.col("__size"), first_words).otherwise(F.col("text")))
-            .orderBy("__position", "doc_id").select(*columns))
+            .select("doc", "size", F.col("doc.text").alias("text"), F.explode("uses").alias("use")))
+    return (used.select(F.col("use.position").alias("position"), F.col("doc").withField("text", text).alias("doc"))
+            .orderBy("position", "doc.doc_id").select("doc.*"))

@@ -11,11 +11,10 @@ Everything here is DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.columns import once
 from vitrine.llm.tables import numbered
 
 # The most common function words of English, French, German and Spanish.
@@ -29,11 +28,6 @@ MARK = "\x01"
 LEAST_ALIKE = 0.05
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out a single time, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def signatures(text: Column) -> Column:
     """Sorted distinct hashes of a text's signatures; none for a missing text.
 
