@@ -15,6 +15,7 @@ from vitrine.llm import (
     spot_signatures,
     toxicity,
 )
+from vitrine.llm.near_duplicates import near_duplicate_groups
 from vitrine.llm.tables import DOCUMENTS, LABELS, stored
 from vitrine.llm.tokens import vocabulary_path
 from vitrine.session import scratch_path
@@ -97,3 +98,8 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs).select("doc.doc_id", "n_lines", "n_removed", "doc.text")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, tables_dir, DOCUMENTS))
