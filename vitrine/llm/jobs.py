@@ -16,6 +16,7 @@ from vitrine.llm import (
     toxicity,
 )
 from vitrine.llm.near_duplicates import near_duplicate_groups
+from vitrine.llm.repeated_passages import repeated_passages
 from vitrine.llm.tables import DOCUMENTS, LABELS, stored
 from vitrine.llm.tokens import vocabulary_path
 from vitrine.session import scratch_path
@@ -103,3 +104,16 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def cut_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and runs cut from every document as repeated passages, and a digest of what stays."""
+    docs = read_table(spark, tables_dir, DOCUMENTS)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha256"))
+    cut = repeated_passages(docs).select(
+        F.col("doc_id").alias("of_doc"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    none = F.lit(0).cast("long")
+    return whole.join(cut, F.col("doc_id") == F.col("of_doc"), "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
