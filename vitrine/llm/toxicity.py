@@ -88,41 +88,40 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 12_00
     chosen = (labels.filter(F.col("label").isin(0, 1)).select("doc_id", "label")
               .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most_documents))
 
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most most_documents rows
+              .select(F.col("label").cast("long").alias("label"), "text"))
+    kinds = sample.agg(F.count("*"), F.sum("label")).first()
+    share = (kinds[1] or 0) / kinds[0] if kinds[0] else 0.5
+    bias = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
+    if not 0 < share < 1:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), bias)
+    words = leaning_words(sample, share, most_words)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch["label"].to_pylist()
             for block in blocks(batch["text"]):
                 starts, ends, _ = block.words(NO_LETTER)
                 sentences, firsts = sentences_of(block, starts)
                 hashes, owner = word_clues(block, starts, ends)
-                order = np.argsort(owner, kind="stable")
-                hashes, sentences = hashes[order], sentences[owner[order]]
-                bounds = np.searchsorted(sentences, firsts)
-                rows = [(labels[block.first + row], int(firsts[row + 1] - firsts[row]),
-                         *_distinct_pairs(hashes[a:b], sentences[a:b] - firsts[row]))
-                        for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))]
+                at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                known = words[at] == hashes if len(words) else np.zeros(len(hashes), dtype=bool)
+                # Each clue once per sentence, in the order of the sentences.
+                pairs = np.unique(sentences[owner[known]] * len(words) + at[known])
+                place, clue = pairs // max(len(words), 1), pairs % max(len(words), 1)
+                cuts = np.searchsorted(place, firsts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), (
-                        pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
-                    ["label", "sentences", "hashes", "places"])
+                    [batch["label"][block.first:block.first + block.rows], pa.array(np.diff(firsts)),
+                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(clue.astype(np.int32))),
+                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(
+                         (place - np.repeat(firsts[:-1], np.diff(cuts))).astype(np.int32)))],
+                    ["label", "sentences", "clues", "places"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select(F.col("label").cast("long").alias("label"), "text")
-            .mapInArrow(describe, "label long, sentences long, hashes binary, places binary").toArrow())
+    rows = sample.mapInArrow(describe, "label long, sentences long, clues array<int>, places array<int>").toArrow()
     label = rows["label"].to_numpy().astype(float)
-    share = float(label.mean()) if len(label) else 0.5
-    bias = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
-    if not 0 < share < 1:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), bias)
     bounds = np.concatenate([[0], np.cumsum(rows["sentences"].to_numpy())])
-    hashes = [np.frombuffer(one.as_buffer(), np.uint64) for one in rows["hashes"]]
-    places = [np.frombuffer(one.as_buffer(), np.int32) + start
-              for one, start in zip(rows["places"], bounds, strict=False)]
-    document = np.repeat(np.arange(len(hashes)), [len(one) for one in hashes])
-    hashes, places = np.concatenate(hashes), np.concatenate(places)
-    words, hashes = leaning_words(hashes, document, label, most_words)
-    known = hashes >= 0
-    hashes, places = hashes[known], places[known]
+    clues, places = (rows[name].combine_chunks() for name in ("clues", "places"))
+    hashes = clues.flatten().to_numpy()
+    places = places.flatten().to_numpy() + np.repeat(bounds[:-1], np.asarray(clues.value_lengths()))
 
     # Adam on the mean log loss of the documents.
     values = np.concatenate([np.zeros(len(words)), [bias - np.log(max(np.diff(bounds).mean(), 1))]])
@@ -142,34 +141,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 12_00
     return ToxicityModel(words[used], values[:-1][used], float(values[-1]))
 
 
-def _distinct_pairs(hashes: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes]:
-    """Each word once per sentence."""
-    order = np.lexsort((hashes, places))
-    hashes, places = hashes[order], places[order].astype(np.int32)
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (places[1:] != places[:-1])
-    return hashes[new].tobytes(), places[new].tobytes()
+def leaning_words(sample: DataFrame, share: float, most: int) -> np.ndarray:
+    """Hashes of the clues that lean most towards toxic documents, in order.
 
-
-def leaning_words(hashes: np.ndarray, document: np.ndarray, label: np.ndarray,
-                  most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Clues that lean most towards toxic documents, and each clue's place among them or -1.
-
-    They are at least three times as common there as by chance.
+    They are at least three times as common there as by chance, and more than
+    three standard deviations above it.
     """
-    words, index = np.unique(hashes, return_inverse=True)
-    pairs = np.unique(index.astype(np.int64) * len(label) + document)
-    index_of, toxic = pairs // len(label), label[pairs % len(label)]
-    seen, bad = np.bincount(index_of, minlength=len(words)), np.bincount(index_of, toxic, minlength=len(words))
-    share = label.mean()
-    # Standard deviations above the number expected by chance.
-    lean = (bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
-    lean[(bad < 3) | (bad < 3 * share * seen)] = 0
-    best = np.argsort(-lean, kind="stable")[:most]
-    best = np.sort(best[lean[best] > 3])
-    place = np.full(len(words), -1)
-    place[best] = np.arange(len(best))
-    return words[best], place[index]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = np.asarray(batch["label"])
+            for block in blocks(batch["text"]):
+                starts, ends, _ = block.words(NO_LETTER)
+                hashes, owner = word_clues(block, starts, ends)
+                text = np.searchsorted(block.offsets, starts[owner], side="right") - 1
+                clues, index = np.unique(hashes, return_inverse=True)
+                pairs = np.unique(index * block.rows + text)
+                toxic = labels[block.first + pairs % block.rows]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(clues.view(np.int64)), pa.array(np.bincount(pairs // block.rows, minlength=len(clues))),
+                     pa.array(np.bincount(pairs // block.rows, toxic, minlength=len(clues)).astype(np.int64))],
+                    ["clue", "seen", "bad"])
+
+    expected = F.col("seen") * share
+    lean = (F.col("bad") - expected) / F.sqrt(expected * (1 - share) + 1)
+    rows = (sample.mapInArrow(count, "clue long, seen long, bad long").groupBy("clue")
+            .agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
+            .filter((F.col("bad") >= 3) & (F.col("bad") >= 3 * expected) & (lean > 3))
+            .orderBy(lean.desc(), "clue").limit(most).select("clue").toPandas())
+    return np.sort(rows["clue"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, offends: float = 0.5) -> DataFrame:
