@@ -144,8 +144,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 12_00
 def leaning_words(sample: DataFrame, share: float, most: int) -> np.ndarray:
     """Hashes of the clues that lean most towards toxic documents, in order.
 
-    They are at least three times as common there as by chance, and more than
-    three standard deviations above it.
+    They are at least three times as common there as in clean documents, and
+    more than three standard deviations above chance.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +166,7 @@ def leaning_words(sample: DataFrame, share: float, most: int) -> np.ndarray:
     lean = (F.col("bad") - expected) / F.sqrt(expected * (1 - share) + 1)
     rows = (sample.mapInArrow(count, "clue long, seen long, bad long").groupBy("clue")
             .agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
-            .filter((F.col("bad") >= 3) & (F.col("bad") >= 3 * expected) & (lean > 3))
+            .filter((F.col("bad") >= 3) & (F.col("bad") * (1 - share) >= 3 * share * (F.col("seen") - F.col("bad"))) & (lean > 3))
             .orderBy(lean.desc(), "clue").limit(most).select("clue").toPandas())
     return np.sort(rows["clue"].to_numpy(dtype=np.int64).view(np.uint64))
 
