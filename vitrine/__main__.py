@@ -124,7 +124,7 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
     elif args.command == "lookup":
         rows = KeyedTable.lookup_prefix(spark.read.parquet(args.compacted), args.user + "#")
-        rows.orderBy("rowkey").show(1000, truncate=False)
+        rows.orderBy("rowkey").show(rows.count(), truncate=False)
     return 0
 
 

@@ -23,13 +23,13 @@ def _col(c: Column | str) -> Column:
 
 
 def to_cents(c: Column | str) -> Column:
-    """Round a double amount half up to cents, as an exact decimal."""
-    return _col(c).cast(CENTS)
+    """Round a double amount half up to cents, as an exact decimal; null beyond its range."""
+    return _col(c).try_cast(CENTS)
 
 
 def exact_amount(c: Column | str) -> Column:
-    """The double's decimal value as an exact decimal, unrounded."""
-    return _col(c).cast(EXACT)
+    """The double's decimal value as an exact decimal, unrounded; null beyond its range."""
+    return _col(c).try_cast(EXACT)
 
 
 def line_amount(price: Column | str, quantity: Column | str) -> Column:

@@ -13,6 +13,8 @@ MS_PER_SECOND = 1_000
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+# Years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def _col(c: Column | str) -> Column:
@@ -20,8 +22,11 @@ def _col(c: Column | str) -> Column:
 
 
 def event_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds to an instant (``TIMESTAMP``, millisecond precision)."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds to an instant (``TIMESTAMP``, millisecond precision).
+
+    Null for values outside the years 1 to 9999, which no calendar time has.
+    """
+    return F.when(_col(ms).between(FIRST_MS, LAST_MS), F.timestamp_millis(_col(ms)))
 
 
 def event_hour(ms: Column | str) -> Column:

@@ -28,6 +28,15 @@ def hopping_window(ts: str | Column, size_ms: int, slide_ms: int) -> Column:
     return F.window(ts, duration_text(size_ms), duration_text(slide_ms))
 
 
+def timed_and_present(ts: str, column: str) -> Column:
+    """Whether an event with a time has a value in ``column``.
+
+    Naming the time keeps Spark from moving the filter below a stream's
+    watermark, which must follow every event, also those without the value.
+    """
+    return F.when(F.col(ts).isNotNull(), F.col(column).isNotNull())
+
+
 def window_aggregate(df: DataFrame, ts: str, size_ms: int, slide_ms: int,
                      keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
     """Keyed aggregate per hopping window, with ``window_start``/``window_end`` columns.

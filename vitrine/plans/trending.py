@@ -14,7 +14,7 @@ from vitrine.functions.keys import compose_row_key
 from vitrine.functions.times import utc_compact_label
 from vitrine.operators.aggregates import count_where, type_is
 from vitrine.operators.ranking import top_n_per_group
-from vitrine.operators.windows import window_aggregate, with_event_ts
+from vitrine.operators.windows import timed_and_present, window_aggregate, with_event_ts
 from vitrine.schema import ADD_TO_CART, VIEW
 
 TRENDING_SIZE_MS = 120_000
@@ -31,7 +31,7 @@ def trending_counts(events: DataFrame, size_ms: int = TRENDING_SIZE_MS,
     Every event with a product counts toward its group, whatever its type, so
     a product with additions but no views still forms a group.
     """
-    with_product = events.where(F.col("product_id").isNotNull())
+    with_product = events.where(timed_and_present(ts, "product_id"))
     return window_aggregate(
         with_product, ts, size_ms, slide_ms, ["product_id", "category"],
         [count_where(type_is(VIEW)).alias("views"),

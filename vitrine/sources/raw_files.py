@@ -38,7 +38,7 @@ def scan_json_day(spark: SparkSession, root: str, day: str | None = None) -> Dat
 
 # A file stream ignores files much older than the newest file it has seen (7 days
 # by default). Finished logs can be flushed late, so nothing is ignored for age.
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "365000d"
 
 
 def finished_lines_stream(spark: SparkSession, spool: str,

@@ -27,7 +27,7 @@ from vitrine.plans.alerts import ALERT_MIN_VALUE, ALERT_SIZE_MS, ALERT_SLIDE_MS,
     alerts_from_totals, cart_window_totals
 from vitrine.plans.trending import TRENDING_SIZE_MS, TRENDING_SLIDE_MS, TRENDING_TOP_N, \
     rank_trending, trending_counts
-from vitrine.operators.windows import window_aggregate
+from vitrine.operators.windows import timed_and_present, window_aggregate
 from vitrine.sinks.keyed import KeyedTable
 from vitrine.sources.topic import decode_json_events
 
@@ -122,7 +122,7 @@ def start_window_counts(records: DataFrame, sink: str, checkpoint: str,
                         delay: str = WATERMARK_DELAY) -> StreamingQuery:
     """Events per ``(window, product_id)``, each window appended once when it closes
     to a Parquet file sink, whose commit log makes the output exactly once."""
-    events = watermarked_events(records, delay).where(F.col("product_id").isNotNull())
+    events = watermarked_events(records, delay).where(timed_and_present("ts", "product_id"))
     counts = window_aggregate(events, "ts", size_ms, slide_ms, ["product_id"],
                               [F.count(F.lit(1)).alias("events")])
     writer = (counts.writeStream.outputMode("append").format("parquet")
@@ -159,8 +159,9 @@ def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query to finish. If one fails, the others are stopped (their
     checkpoints keep their progress) and the failure is raised."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     except Exception:
         for query in queries:
             if query.isActive:
