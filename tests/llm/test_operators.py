@@ -194,3 +194,31 @@ def test_empty_tables_give_empty_results(docs):
     assert spot_signatures.compare_with_next(none).count() == 0
     assert packing.pack_documents(none, vocabulary_path()).count() == 0
     assert repetition.judge_repetition(none).count() == 0
+
+
+def test_edited_copies_of_one_text_keep_every_link(spark):
+    """Copies with up to eight words changed, in more than one block, against all pairs of full sets."""
+    chosen, base = random.Random(5), prose(9, 80).split()
+    copies = {}
+    for key in range(320):
+        words = list(base)
+        for _ in range(key % 9):
+            words[chosen.randrange(len(words))] = chosen.choice(["changed", "other", f"own{key}"])
+        copies[key + 10] = " ".join(words)
+    sets = {key: {tuple(text.split()[at:at + 5]) for at in range(len(text.split()) - 4)} for key, text in copies.items()}
+    root = {key: key for key in sets}
+
+    def top(key: int) -> int:
+        while root[key] != key:
+            key = root[key]
+        return key
+
+    for one in sets:
+        for two in range(10, one):
+            shared = len(sets[one] & sets[two])
+            if 100 * shared >= 75 * (len(sets[one]) + len(sets[two]) - shared):
+                low, high = sorted((top(one), top(two)))
+                root[high] = low
+    found = near_duplicate_groups(spark.createDataFrame(list(copies.items()), "doc_id long, text string").repartition(3))
+    assert {row.doc_id: row.component_id for row in found.collect()} == {key: top(key) for key in sets}
+    assert len({top(key) for key in sets}) > 20

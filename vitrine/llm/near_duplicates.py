@@ -6,9 +6,10 @@ share some together. The union of two sketches estimates their similarity and
 rules out most pairs; the others are compared on their full shingle sets.
 
 Large groups are not expanded into pairs. Equal shingle sets are one class from
-the start. Each list first compares its members with a few of its own, which
-joins most of a large group; after that, only members outside the list's main
-group are compared with the rest of the list.
+the start. Each list first compares its members with a few of its own, the most
+typical one among them, which joins most of a large group. After that, only
+members outside the list's main group are compared with the rest of the list, in
+blocks and by bitmaps of their shingles; pairs that may be alike leave a block.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ SKETCH_SIZE = 32
 # Shared values that two sketches have at a similarity of 0.75, but for one pair in millions.
 SHARED_AT_LEAST = 11
 PIVOTS = 3
+BLOCK_ROWS = 250
 
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +70,8 @@ def sketches(docs: DataFrame) -> DataFrame:
 def rare_values(classes: DataFrame) -> DataFrame:
     """The inverted lists: value and class, for the values of each sketch that fewest others have.
 
+    Column typical is greatest for the class whose whole sketch is the most common.
+
     Two sketches with enough values in common still share one when each leaves
     out that many less one, so common passages need no lists.
     """
@@ -80,8 +84,9 @@ def rare_values(classes: DataFrame) -> DataFrame:
              .agg(F.array_sort(F.collect_list(F.struct("seen", "value"))).alias("found")))
     return (found.join(classes.select("class", "n_shingles", F.size("sketch").alias("held")), "class")
             .filter(places > 0)
-            .select("class", "n_shingles", F.explode(F.slice("found", F.lit(1), places)).alias("one"))
-            .select("one.value", "class", "n_shingles"))
+            .select("class", "n_shingles", F.explode(F.slice("found", F.lit(1), places)).alias("one"), (F.aggregate(
+                "found", F.lit(0.0), lambda total, one: total + F.log2(one["seen"])) / F.col("held")).alias("typical"))
+            .select("one.value", "class", "n_shingles", "typical"))
 
 
 def may_be_alike(left: Column, right: Column) -> Column:
@@ -96,8 +101,70 @@ def may_be_alike(left: Column, right: Column) -> Column:
     return both >= size * share - 5 * F.sqrt(size * (share * (1 - share)))
 
 
-def similar_sizes(left: Column, right: Column) -> Column:
-    return F.least(left, right) * 100 >= F.greatest(left, right) * PERCENT_ALIKE
+def bitmaps(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """class and bits: one bit set per shingle, by its hash, of at least four bits per shingle."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                hashes, bounds = shingle_sets(block)
+                marked = []
+                for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+                    bits = np.zeros(max(64, 1 << int(4 * (end - start) - 1).bit_length()), dtype=bool)
+                    bits[hashes[start:end] & np.uint64(len(bits) - 1)] = True
+                    marked.append(np.packbits(bits).tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["class"][block.first:block.first + block.rows], pa.array(marked, pa.binary())], ["class", "bits"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("class"), "text").join(classes, "class", "left_semi")
+    return texts.mapInArrow(mark, "class long, bits binary").groupBy("class").agg(F.first("bits").alias("bits"))
+
+
+def may_overlap(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+    """Which pairs of two stacks of bitmaps leave room for enough similarity; no alike pair is ruled out.
+
+    A bit that only one of two sets has stands for a shingle that the other lacks.
+    """
+    width = min(left.shape[1], right.shape[1])
+    # The wider bitmaps are folded: their bits follow the low end of the hash.
+    left, right = (np.bitwise_or.reduce(bits.reshape(len(bits), -1, width), axis=1) for bits in (left, right))
+    both = np.stack([np.bitwise_count(row & right).sum(axis=1, dtype=np.int64) for row in left])
+    ones = [np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in (left, right)]
+    shared = np.minimum((left_sizes - ones[0])[:, None], (right_sizes - ones[1])[None, :]) + both
+    return shared * (100 + PERCENT_ALIKE) >= (left_sizes[:, None] + right_sizes[None, :]) * PERCENT_ALIKE
+
+
+def alike_in_blocks(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one list that may be alike, are of two groups and not both of the main one.
+
+    ``members`` has value, seen (the length of the list), class, n_shingles, group, main and bits.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sides = []
+                for name in ("block", "other"):
+                    rows = batch[name][row].values
+                    ids, sizes, groups = (rows.field(part).to_numpy() for part in ("class", "n_shingles", "group"))
+                    bits = rows.field("bits").to_pylist()
+                    widths = np.array([len(one) for one in bits])
+                    sides.append([(width, ids[at], sizes[at], groups[at], np.frombuffer(
+                        b"".join(bits[i] for i in at), dtype=np.uint64).reshape(len(at), -1))
+                        for width in np.unique(widths) for at in [np.flatnonzero(widths == width)]])
+                for width, ids, sizes, groups, bits in sides[0]:
+                    for other_width, other_ids, other_sizes, other_groups, other_bits in sides[1]:
+                        if max(width, other_width) > 2 * min(width, other_width):
+                            continue
+                        one, two = np.nonzero(may_overlap(bits, sizes, other_bits, other_sizes)
+                                              & (groups[:, None] != other_groups[None, :]))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.minimum(ids[one], other_ids[two])), pa.array(np.maximum(ids[one], other_ids[two]))],
+                            ["a", "b"])
+
+    part = F.pmod(F.xxhash64("class"), F.ceil(F.col("seen") / BLOCK_ROWS))
+    rows = F.collect_list(F.struct("class", "n_shingles", "group", "bits"))
+    every = members.groupBy("value", part.alias("part")).agg(rows.alias("block"))
+    outside = members.filter("group <> main").groupBy("value", part.alias("part")).agg(rows.alias("other")).drop("part")
+    return every.join(outside, "value").select("block", "other").mapInArrow(compare, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -125,7 +192,8 @@ def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     sketch_of = classes.select(F.col("class").alias("of"), F.transform(
         "sketch", lambda value: F.shiftright(value, 32).cast("int")).alias("small"))
     pivots = lists.groupBy("value").agg(*[
-        F.min_by("class", F.xxhash64("value", "class", F.lit(turn))).alias(f"pivot_{turn}") for turn in range(PIVOTS)])
+        F.min_by("class", F.xxhash64("value", "class", F.lit(turn))).alias(f"pivot_{turn}") for turn in range(1, PIVOTS)],
+        F.max_by("class", F.struct("typical", "class")).alias("pivot_0"))
     near = (lists.join(pivots, "value")
             .select("class", F.explode(F.array_distinct(F.array(*[f"pivot_{turn}" for turn in range(PIVOTS)]))).alias("pivot"))
             .filter("class <> pivot").distinct())
@@ -140,17 +208,12 @@ def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
     grouped = (lists.join(groups, F.col("class") == F.col("node"), "left")
                .select("value", "class", "n_shingles", F.coalesce("component", "class").alias("group")))
-    main = (grouped.groupBy("value")
-            .agg(F.min_by("group", F.xxhash64("value", "class")).alias("main"), F.min("group").alias("least"),
-                 F.max("group").alias("most")).filter("least <> most").select("value", "main"))
-    members = stored(grouped.join(main, "value").join(sketch_of, F.col("class") == F.col("of")).drop("of"), "members")
-    outside = members.filter("group <> main").select(
-        "value", *[F.col(name).alias(f"other_{name}") for name in ("class", "n_shingles", "group", "small")])
-    left = (members.join(outside, (members["value"] == outside["value"]) & (F.col("group") != F.col("other_group"))
-                         & ((F.col("group") == F.col("main")) | (F.col("class") < F.col("other_class")))
-                         & similar_sizes(F.col("n_shingles"), F.col("other_n_shingles"))
-                         & may_be_alike(F.col("small"), F.col("other_small")))
-            .select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct())
+    sizes = grouped.groupBy("value", "group").agg(F.count("*").alias("size"))
+    main = (sizes.groupBy("value").agg(F.max_by("group", F.struct("size", "group")).alias("main"),
+                                       F.count("*").alias("groups"), F.sum("size").alias("seen"))
+            .filter("groups > 1").drop("groups"))
+    members = stored(grouped.join(main, "value"), "members")
+    left = alike_in_blocks(members.join(bitmaps(docs, members.select("class").distinct()), "class"))
     return links.union(confirmed(left, docs))
 
 
