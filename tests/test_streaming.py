@@ -108,6 +108,21 @@ def test_latest_start_skips_present_records(spark, tmp_path):
     assert [r.offset for r in spark.read.parquet(sink2).collect()] == [1]
 
 
+def test_latest_start_reads_what_arrived_during_a_stop(spark, tmp_path):
+    mirror, sink = str(tmp_path / "mirror"), str(tmp_path / "out")
+
+    def run() -> list[int]:
+        records = read_topic(spark, mirror=mirror, start="latest", positions=str(tmp_path / "ck-start"))
+        continuous.await_all([records.writeStream.format("parquet").option("path", sink)
+                              .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()])
+        return sorted(r.offset for r in spark.read.parquet(sink).collect())
+
+    write_mirror_file(mirror, 0, [view("a", 5), view("a", 6)])
+    assert run() == []
+    write_mirror_file(mirror, 2, [view("a", 7), view("a", 8)])
+    assert run() == [200, 201]
+
+
 def test_keyed_puts_replay_and_prefix(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "keyed"))
     rows = spark.createDataFrame([("U1#1", "a"), ("U10#1", "b")], "rowkey string, info string")

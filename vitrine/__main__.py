@@ -103,14 +103,13 @@ def main(argv: list[str] | None = None) -> int:
         continuous.await_all([query])
     elif args.command == "stream":
         trigger = Trigger(available_now=True) if args.once else Trigger()
-        def source():
+        trending, alerts = (KeyedTable(spark, root) for root in (args.trending_table, args.alerts_table))
+
+        def source(table: KeyedTable):
             return read_topic(spark, servers=args.kafka, mirror=args.mirror, topic=args.topic,
-                              start=args.start)
-        queries = [
-            continuous.start_trending(source(), KeyedTable(spark, args.trending_table), trigger),
-            continuous.start_cart_alerts(source(), KeyedTable(spark, args.alerts_table), trigger),
-        ]
-        continuous.await_all(queries)
+                              start=args.start, positions=f"{table.checkpoint_path}-start")
+        continuous.await_all([continuous.start_trending(source(trending), trending, trigger),
+                              continuous.start_cart_alerts(source(alerts), alerts, trigger)])
     elif args.command == "compact":
         print(KeyedTable(spark, args.table).compact())
     elif args.command == "run":

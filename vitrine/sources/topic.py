@@ -67,9 +67,16 @@ def start_positions(spark: SparkSession, mirror: str, start: str) -> DataFrame |
 
 
 def mirror_stream(spark: SparkSession, mirror: str, start: str = "latest",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None,
+                  positions: str | None = None) -> DataFrame:
     """Subscribe to a topic mirror folder; files already read are remembered in the
-    query's checkpoint, so a restart continues where it stopped."""
+    query's checkpoint, so a restart continues where it stopped.
+
+    ``positions`` names a folder beside that checkpoint. The first start keeps its
+    start positions there and later starts use them again, so records that arrive
+    while the query is stopped are not taken for old ones. Without it, ``latest``
+    means the moment of each start.
+    """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -77,6 +84,9 @@ def mirror_stream(spark: SparkSession, mirror: str, start: str = "latest",
     starts = start_positions(spark, mirror, start)
     if starts is None:
         return records
+    if positions:
+        starts.coalesce(1).write.mode("ignore").parquet(positions)
+        starts = spark.read.schema(starts.schema).parquet(positions)
     # One row per topic partition: a stream-static join with a bounded side.
     by_offset = F.col("offset").isNotNull() & F.col("_start").isNotNull()
     kept = (F.when(by_offset, F.col("offset") >= F.col("_start"))
@@ -88,14 +98,15 @@ def mirror_stream(spark: SparkSession, mirror: str, start: str = "latest",
 
 def read_topic(spark: SparkSession, *, servers: str | None = None, mirror: str | None = None,
                topic: str = DEFAULT_TOPIC, start: str = "latest",
-               max_per_trigger: int | None = None) -> DataFrame:
+               max_per_trigger: int | None = None, positions: str | None = None) -> DataFrame:
     """The topic's records as a stream, from Kafka when ``servers`` is given,
-    otherwise from the mirror folder."""
+    otherwise from the mirror folder. Kafka's start offsets are kept in the query's
+    checkpoint, a mirror's in the folder ``positions``."""
     if servers:
         return kafka_stream(spark, servers, topic, start, max_per_trigger)
     if not mirror:
         raise ValueError("either servers or mirror is required")
-    return mirror_stream(spark, mirror, start, max_per_trigger)
+    return mirror_stream(spark, mirror, start, max_per_trigger, positions)
 
 
 def decode_json_events(records: DataFrame) -> DataFrame:
