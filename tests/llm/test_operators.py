@@ -115,12 +115,20 @@ def test_repetition_figures(docs, texts):
 def test_repeated_lines_go_and_the_earliest_stays(docs, texts):
     rows = {row.doc.doc_id: row for row in line_dedup.without_repeated_lines(docs).collect()}
     assert rows[0].doc.text is None and rows[4].n_removed == 0
-    # The exact copy and the copy with one changed word lose every line of eight words or more.
+    # The exact copy and the copy with one changed word lose every line.
     for key in (5, 6):
-        assert rows[key].doc.text == "\n".join(line for line in texts[key].split("\n") if len(line.split()) < 8)
+        assert rows[key].doc.text == "" and rows[key].n_removed == rows[key].n_lines
     assert rows[12].doc.text == "one two three four five six seven eight nine\n"
 
 
+def test_short_lines_go_when_repeated_exactly(spark):
+    # Invented lines: short ones, one in a script without spaces, and short ones that differ in a word.
+    rows = [(1, "Read more\n今日は良い天気です\n\nfive blue birds sat here"),
+            (2, "new\nRead  more\n今日は良い天気です\n\nfive red birds sat here\nnew")]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc.doc_id: row.doc.text for row in found} == {1: rows[0][1], 2: "new\n\nfive red birds sat here"}
+
+
 def test_one_edit_of_a_word(spark):
     pairs = [("a b c", "a b c", True), ("a b c", "a x c", True), ("a b c", "a b", True), ("b c", "a b c", True),
              ("a b c", "b a c", False), ("a b c d", "a b", False), ("a b c", "x b y", False)]

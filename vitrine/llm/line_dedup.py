@@ -1,8 +1,9 @@
 """Removing lines that repeat an earlier line, exactly or but for one word.
 
-Equal lines meet by hash. For lines that differ in one word (replaced, added or
-left out), every line gives its variants with one word taken out; two lines
-within one edit have a variant in common or one is a variant of the other.
+Equal lines meet by hash, however short they are. For longer lines that differ
+in one word (replaced, added or left out), every line gives its variants with one
+word taken out; two lines within one edit have a variant in common or one is a
+variant of the other.
 Only lines that share their first or last half with another line can be that
 close, so only those are expanded. Groups of equal variants are reduced to
 their earliest line, never to pairs, and that line's edit distance is verified.
@@ -23,12 +24,12 @@ HASH_BITS = (1 << 60) - 1
 REPLACED, WHOLE, SHORTENED = 0, 1, 2
 
 
-def split_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """doc_id, line_no (from 0), words and hash of every line with ``least_words`` words or more."""
+def split_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line_no (from 0), words and hash of every line that has a word."""
     words = F.regexp_extract_all("line", F.lit(WORD), F.lit(0))
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
             .select("doc_id", "line_no", words.alias("words"))
-            .filter(F.size("words") >= least_words)
+            .filter(F.size("words") > 0)
             .withColumn("line", F.xxhash64("words")))
 
 
@@ -89,15 +90,15 @@ def within_one_edit(left: Column, right: Column) -> Column:
                 | (rest(left, place + 1) == rest(right, place)) | (rest(left, place) == rest(right, place + 1)))
 
 
-def nearly_repeated(docs: DataFrame, lines: DataFrame, firsts: DataFrame, least_words: int) -> DataFrame:
-    """Lines (by hash) whose earliest place follows that of a line within one edit."""
+def nearly_repeated(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Lines (by hash) whose earliest place follows that of a line within one edit; only lines with halves count."""
     parts = lines.select("line", F.explode("halves").alias("half"))
     shared = (parts.groupBy("half").agg(F.min("line").alias("least"), F.max("line").alias("most"))
               .filter("least <> most").select("half"))
     suspects = parts.join(shared, "half", "left_semi").select("line").distinct()
     places = (firsts.join(suspects, "line").groupBy("first.doc_id")
               .agg(F.collect_set(F.col("first.line_no")).alias("places")))
-    found = stored(split_lines(docs.join(places, "doc_id"), least_words).alias("all")
+    found = stored(split_lines(docs.join(places, "doc_id")).alias("all")
                    .join(firsts.select("line", "first"), "line")
                    .filter((F.col("doc_id") == F.col("first.doc_id")) & (F.col("line_no") == F.col("first.line_no")))
                    .select("line", "first", "words").join(suspects, "line", "left_semi")
@@ -123,16 +124,18 @@ def repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:
     """doc_id and ``repeated``, the numbers of its lines that repeat an earlier line.
 
     Lines count from 0 in documents in ascending doc_id order. A line goes if an
-    earlier one has the same words or all but one edit; whether that one goes
-    too makes no difference. Lines of fewer than ``least_words`` words stay.
+    earlier one has the same words; whether that one goes too makes no difference.
+    Among lines of ``least_words`` words or more, one also goes if an earlier one
+    is a single edit away: in shorter lines one word makes too much of the meaning.
+    Lines without a word stay.
     Rows without a doc_id or text have no lines here. Rows that share a doc_id
     share their places, so they do not repeat each other.
     """
     docs = docs.select("doc_id", "text")
-    lines = stored(split_lines(docs, least_words).select("doc_id", "line_no", "line", halves(F.col("words")).alias("halves")),
-                   "lines")
+    compared = F.when(F.size("words") >= least_words, halves(F.col("words")))
+    lines = stored(split_lines(docs).select("doc_id", "line_no", "line", compared.alias("halves")), "lines")
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("seen"))
-    near = nearly_repeated(docs, lines, firsts, least_words).withColumn("near", F.lit(True))
+    near = nearly_repeated(docs, lines, firsts).withColumn("near", F.lit(True))
     verdicts = (firsts.join(near, "line", "left").filter((F.col("seen") > 1) | F.col("near"))
                 .select("line", "first", "near"))
     return (lines.select("doc_id", "line_no", "line").join(verdicts, "line")
