@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vitrine.llm import id_files, line_dedup, mixing, packing, quality_classifier, repetition, spot_signatures, toxicity
+from vitrine.llm import id_files, jobs, line_dedup, mixing, packing, quality_classifier, repetition, spot_signatures, toxicity
 from vitrine.llm.components import connected_components
 from vitrine.llm.near_duplicates import near_duplicate_groups
 from vitrine.llm.repeated_passages import repeated_passages
@@ -161,6 +161,16 @@ def test_repeated_passages_are_cut_by_byte(docs, texts):
             assert bytes(found[key].kept) == bytes(byte for at, byte in enumerate(text) if at not in gone)
 
 
+def test_passages_of_rows_that_share_or_lack_a_doc_id(spark):
+    shared, twice, alone = prose(20, 100), prose(21, 400), prose(22, 100)
+    # Invented rows: one doc_id for a long and a short text, equal rows, and a repeat in rows without a doc_id only.
+    rows = [(1, prose(23, 1500) + shared), (1, shared), (2, twice), (2, twice), (None, alone), (None, alone), (None, prose(24, 90))]
+    found = jobs.passage_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    removed = [len(shared), len(shared), len(twice), len(twice), len(alone), len(alone), 0]
+    assert (Counter((row.doc_id, row.n_bytes, row.n_removed) for row in found)
+            == Counter((key, len(text), gone) for (key, text), gone in zip(rows, removed, strict=True)))
+
+
 def test_fingerprints_of_edited_texts(docs, texts):
     rows = (spot_signatures.compare_with_next(docs)
             .withColumn("near", spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures"))).collect())

@@ -16,7 +16,7 @@ from vitrine.llm import (
     toxicity,
 )
 from vitrine.llm.near_duplicates import near_duplicate_groups
-from vitrine.llm.repeated_passages import repeated_passages
+from vitrine.llm.repeated_passages import repeated_passages, same_row
 from vitrine.llm.tables import DOCUMENTS, LABELS, stored
 from vitrine.llm.tokens import vocabulary_path
 from vitrine.session import scratch_path
@@ -108,12 +108,18 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cut_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and runs cut from every document as repeated passages, and a digest of what stays."""
-    docs = read_table(spark, tables_dir, DOCUMENTS)
+    return passage_report(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def passage_report(docs: DataFrame) -> DataFrame:
+    """One row for every row of ``docs``, as :func:`cut_passages` gives them."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha256"))
-    cut = repeated_passages(docs).select(
-        F.col("doc_id").alias("of_doc"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length(text).cast("long").alias("n_bytes"),
+                        F.sha2(text, 256).alias("whole_sha256"))
+    # Equal rows are cut alike, so one result serves all of them.
+    cut = (repeated_passages(docs).select("doc_id", "text_hash", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+           .dropDuplicates(["doc_id", "text_hash"]))
     none = F.lit(0).cast("long")
-    return whole.join(cut, F.col("doc_id") == F.col("of_doc"), "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
+    return whole.alias("whole").join(cut.alias("cut"), same_row("whole", "cut"), "left").select(
+        "whole.doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
         F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))

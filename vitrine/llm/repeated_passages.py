@@ -8,6 +8,9 @@ share none and are done. Second, around the shared ones every 400-byte string
 is hashed, and equal hashes meet by hash range. Hashes travel as packed arrays
 of unique values, so a passage in a third of all documents costs each range no
 more than one value per group of texts.
+
+What is cut depends on the text alone, so a row is known by its doc_id and its
+text's hash. Rows equal in both are cut alike; a doc_id may be shared or missing.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.tables import stored
@@ -26,6 +29,12 @@ PASSAGE_BYTES = 400
 RANGE_BYTES = 8_000_000
 
 
+def same_row(left: str, right: str) -> Column:
+    """Whether the rows of two aliased tables have the same doc_id, or none, and the same text_hash."""
+    return (F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id"))
+            & (F.col(f"{left}.text_hash") == F.col(f"{right}.text_hash")))
+
+
 def string_hashes(block: Block, starts: np.ndarray, length: int) -> np.ndarray:
     """Hashes of the ``length`` bytes from each start, which must lie in one text."""
     running = block.prefix_hashes()
@@ -69,21 +78,20 @@ def landmarks(block: Block, passage: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_landmarks(docs: DataFrame, passage: int) -> DataFrame:
-    """doc_id and the places of its landmarks that occur elsewhere too."""
+    """doc_id, text_hash and the places of the text's landmarks that occur elsewhere too."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for block in blocks(batch["text"]):
                 places, hashes = landmarks(block, passage)
                 text = np.searchsorted(block.offsets, places, side="right") - 1
+                row = pa.array(block.first + text)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids[block.first + text], pa.int64()), pa.array(places - block.offsets[text], pa.int32()),
-                     pa.array(hashes.view(np.int64))], ["doc_id", "place", "string"])
+                    [batch["doc_id"].take(row), batch["text_hash"].take(row), pa.array(places - block.offsets[text], pa.int32()),
+                     pa.array(hashes.view(np.int64))], ["doc_id", "text_hash", "place", "string"])
 
-    found = stored(docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                   .mapInArrow(find, "doc_id long, place int, string long"), "landmarks")
+    found = stored(docs.mapInArrow(find, "doc_id long, text_hash long, place int, string long"), "landmarks")
     shared = found.groupBy("string").agg(F.count("*").alias("seen")).filter("seen > 1").select("string")
-    return found.join(shared, "string").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return found.join(shared, "string").groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
 
 
 def gather(docs: DataFrame) -> DataFrame:
@@ -97,12 +105,12 @@ def gather(docs: DataFrame) -> DataFrame:
                 part = batch.slice(block.first, block.rows)
                 yield pa.RecordBatch.from_arrays([pa.array([number]), *[
                     pa.array([part[name].to_pylist()], kind) for name, kind in (
-                        ("doc_id", pa.list_(pa.int64())), ("text", pa.list_(pa.string())),
-                        ("places", pa.list_(pa.list_(pa.int32()))))]], ["number", "doc_ids", "texts", "places"])
+                        ("doc_id", pa.list_(pa.int64())), ("text_hash", pa.list_(pa.int64())), ("text", pa.list_(pa.string())),
+                        ("places", pa.list_(pa.list_(pa.int32()))))]], ["number", "doc_ids", "text_hashes", "texts", "places"])
                 number += 1
 
-    return docs.select("doc_id", "text", "places").mapInArrow(
-        pack, "number long, doc_ids array<long>, texts array<string>, places array<array<int>>")
+    return docs.select("doc_id", "text_hash", "text", "places").mapInArrow(
+        pack, "number long, doc_ids array<long>, text_hashes array<long>, texts array<string>, places array<array<int>>")
 
 
 def passages_of(batch: pa.RecordBatch, row: int, passage: int) -> tuple[Block, np.ndarray, np.ndarray]:
@@ -118,18 +126,20 @@ def passages_of(batch: pa.RecordBatch, row: int, passage: int) -> tuple[Block, n
 
 
 def repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
-    """The documents that hold repeated passages, as doc_id, n_removed, n_spans and kept.
+    """The rows that hold repeated passages, as doc_id, text_hash (xxhash64), n_removed, n_spans and kept.
 
     Texts count as UTF-8 bytes; ``kept`` are the bytes outside every string of
     ``passage`` bytes that also starts elsewhere, and n_spans counts the runs
     taken out. All passages are judged on the texts as given. Missing and short
-    texts have none, and rows without a doc_id are left out. Rows that share a
-    doc_id are texts of their own.
+    texts have none. Every row is a text of its own, also if its doc_id is missing
+    or another row has it too.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = total // RANGE_BYTES + 1
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.octet_length("text") >= passage)
-    held = stored(gather(texts.join(shared_landmarks(texts, passage), "doc_id")), "candidates")
+    texts = (docs.filter(F.octet_length("text") >= passage)
+             .select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"))
+    found = texts.alias("all").join(shared_landmarks(texts, passage).alias("found"), same_row("all", "found"))
+    held = stored(gather(found.select("all.*", "places")), "candidates")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,17 +183,19 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFram
                 change[starts + passage] -= 1
                 gone = np.cumsum(change[:-1]) > 0
                 rows = []
-                for doc_id, start, end in zip(batch["doc_ids"][row].as_py(), block.offsets[:-1], block.offsets[1:], strict=True):
+                for doc_id, text_hash, start, end in zip(batch["doc_ids"][row].as_py(), batch["text_hashes"][row].as_py(),
+                                                         block.offsets[:-1], block.offsets[1:], strict=True):
                     own = gone[start:end]
-                    rows.append((doc_id, int(own.sum()), int(own[:1].sum() + (np.diff(own.astype(np.int8)) == 1).sum()),
+                    rows.append((doc_id, text_hash, int(own.sum()),
+                                 int(own[:1].sum() + (np.diff(own.astype(np.int8)) == 1).sum()),
                                  block.data[start:end][~own].tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(
-                        zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                    ["doc_id", "n_removed", "n_spans", "kept"])
+                        zip(*rows, strict=True), (*[pa.int64()] * 4, pa.binary()), strict=True)],
+                    ["doc_id", "text_hash", "n_removed", "n_spans", "kept"])
 
-    return (held.join(answers, "number").select("number", "doc_ids", "texts", "places", "answers")
-            .mapInArrow(cut, "doc_id long, n_removed long, n_spans long, kept binary").filter("n_removed > 0"))
+    return (held.join(answers, "number").select("number", "doc_ids", "text_hashes", "texts", "places", "answers")
+            .mapInArrow(cut, "doc_id long, text_hash long, n_removed long, n_spans long, kept binary").filter("n_removed > 0"))
 
 
 def range_cuts(sorted_hashes: np.ndarray, ranges: int) -> np.ndarray:
