@@ -129,6 +129,24 @@ def test_short_lines_go_when_repeated_exactly(spark):
     assert {row.doc.doc_id: row.doc.text for row in found} == {1: rows[0][1], 2: "new\n\nfive red birds sat here"}
 
 
+def test_lines_of_the_same_words_in_another_order(spark):
+    # Invented lines of few words in many orders, against all pairs.
+    chosen = random.Random(8)
+    lines = ["the cat and the dog and the bird sat here", "the dog and the cat and the bird sat here",
+             "the dog and the cat and the bird sat down",
+             *[" ".join(chosen.choice("ab") for _ in range(chosen.randrange(8, 12))) for _ in range(60)]]
+
+    def near(left: list[str], right: list[str]) -> bool:
+        if len(left) == len(right):
+            return sum(a != b for a, b in zip(left, right, strict=True)) <= 1
+        short, long = sorted((left, right), key=len)
+        return any(long[:at] + long[at + 1:] == short for at in range(len(long)))
+
+    rows = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    expected = {at for at, line in enumerate(lines) if any(near(line.split(), other.split()) for other in lines[:at])}
+    assert set(line_dedup.repeated_lines(rows).first().repeated) == expected and 2 in expected and 1 not in expected
+
+
 def test_one_edit_of_a_word(spark):
     pairs = [("a b c", "a b c", True), ("a b c", "a x c", True), ("a b c", "a b", True), ("b c", "a b c", True),
              ("a b c", "b a c", False), ("a b c d", "a b", False), ("a b c", "x b y", False)]

@@ -45,39 +45,37 @@ def halves(words: Column) -> Column:
         F.xxhash64(F.lit("last"), half, F.slice(words, size - half + 1, half)))))
 
 
+def running_sums(values: Column) -> Column:
+    """Sum of each value and all before it, in HASH_BITS; each round doubles how many are added up."""
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int"))
+    return F.aggregate(rounds, values, lambda sums, turn: F.transform(sums, lambda value, place: (
+        value + F.coalesce(F.get(sums, place - F.call_function("shiftleft", F.lit(1), turn)), F.lit(0))).bitwiseAND(HASH_BITS)))
+
+
 def variants(words: Column) -> Column:
     """Keys of a line and of the line without each of its words, with their kind.
 
-    A key is the sum of the hashes of neighbouring words, so leaving out a word
-    changes three terms. REPLACED keys also hold the place of the missing word;
-    a WHOLE line meets the SHORTENED ones of lines with one word more.
+    A key is the sum of the hashes of all words with their places, so equal keys
+    mean equal words in equal order. REPLACED keys also hold the place of the missing
+    word; a WHOLE line meets the SHORTENED ones of lines with one word more.
     """
-    def link(left: Column, right: Column) -> Column:
-        return F.xxhash64(left, right).bitwiseAND(HASH_BITS)
-
-    def keys(framed: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(framed) - 2)
-        total = F.aggregate(F.sequence(F.lit(1), F.size(framed) - 1), F.lit(0).cast("long"), lambda sum_, place: (
-            sum_ + link(F.get(framed, place - 1), F.get(framed, place))).bitwiseAND(HASH_BITS))
-
-        def without(total: Column, place: Column) -> Column:
-            before, word, after = (F.get(framed, place + step) for step in (-1, 0, 1))
-            return (total - link(before, word) - link(word, after) + link(before, after)).bitwiseAND(HASH_BITS)
-
-        def rows(total: Column) -> Column:
-            shorter = F.transform(places, lambda place: F.struct(
-                without(total, place).alias("key"), place.alias("place")))
-            return F.concat(
-                F.array(F.struct(total.alias("key"), F.lit(WHOLE).alias("kind"))),
-                once(shorter, lambda found: F.concat(
-                    F.transform(found, lambda one: F.struct(one["key"].alias("key"), F.lit(SHORTENED).alias("kind"))),
-                    F.transform(found, lambda one: F.struct(
-                        F.xxhash64(one["key"], one["place"]).alias("key"), F.lit(REPLACED).alias("kind"))))))
-
-        return once(total, rows)
-
-    edge = F.array(F.lit(""))
-    return once(F.concat(edge, words, edge), keys)
+    def term(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, place).bitwiseAND(HASH_BITS)
+
+    def key(words: Column) -> Column:
+        return F.aggregate(F.transform(words, term), F.lit(0).cast("long"),
+                           lambda total, one: (total + one).bitwiseAND(HASH_BITS))
+
+    # Leaving out the next word instead brings back the one before it and takes that one away.
+    changes = F.transform(words, lambda word, place: F.when(
+        place > 0, term(F.get(words, place - 1), place - 1) - term(word, place - 1)).otherwise(
+        key(F.slice(words, F.lit(2), F.size(words)))))
+    return F.concat(
+        F.array(F.struct(key(words).alias("key"), F.lit(WHOLE).alias("kind"))),
+        once(running_sums(changes), lambda shorter: F.concat(
+            F.transform(shorter, lambda one: F.struct(one.alias("key"), F.lit(SHORTENED).alias("kind"))),
+            F.transform(shorter, lambda one, place: F.struct(
+                F.xxhash64(one, place).alias("key"), F.lit(REPLACED).alias("kind"))))))
 
 
 def within_one_edit(left: Column, right: Column) -> Column:
