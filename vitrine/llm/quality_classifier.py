@@ -102,6 +102,7 @@ class QualityModel:
     weights: np.ndarray
     steps: np.ndarray
     chances: np.ndarray
+    learned: bool = False
 
     def features(self, statistics: np.ndarray) -> np.ndarray:
         """Random Fourier features and a constant."""
@@ -131,7 +132,7 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, features: int = 192, w
 
     ``labels`` has doc_id and label (0 or 1; others are left out). ``width`` is
     the kernel's width in standard deviations, ``ridge`` the penalty per
-    document. Without any labelled row every score is 0.5.
+    document. Without any labelled row every score is 0.5 and ``learned`` stays false.
     """
     rows = (statistics.join(labels.filter(F.col("label").isin(0, 1)).select("doc_id", "label"), "doc_id")
             .select("statistics", F.col("label").cast("double").alias("label"),
@@ -143,6 +144,9 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, features: int = 192, w
     model = QualityModel(mean, np.maximum(scale, 1e-6), random.normal(size=(size, features)) / width,
                          random.uniform(0, 2 * np.pi, features), np.zeros(features + 1), np.array([0.0, 1.0]),
                          np.array([0.5, 0.5]))
+    if moments[0] is None:
+        rows.unpersist()
+        return model
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FOLDS, features + 1, features + 2))
@@ -174,6 +178,7 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, features: int = 192, w
     rows.unpersist()
     if len(found):
         model.steps = found["step"].to_numpy() * 2 / SCORE_STEPS
+        model.learned = True
         model.chances = isotonic(model.steps, found["good"].to_numpy(), found["seen"].to_numpy())
     return model
 
@@ -189,7 +194,13 @@ def score_statistics(statistics: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text scores at least ``least``."""
+    """The rows of ``docs``, all columns, whose text scores at least ``least``.
+
+    A model that had no labels to learn from cannot reject anything: all rows stay.
+    """
+    if not model.learned:
+        return docs
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
