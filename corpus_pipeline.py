@@ -40,9 +40,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one row of each group of near-duplicates, the one with the smallest doc_id.
+
+    Rows are numbered for this, so those that share or lack a doc_id count one by one.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", order.alias("order")), "row")
+            .groupBy("component_id").agg(F.min("order").alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
