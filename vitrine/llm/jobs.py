@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
+    exact_dedup,
     id_files,
     line_dedup,
     mixing,
     packing,
     quality_classifier,
     repetition,
+    source_divergence,
     spot_signatures,
     toxicity,
+    vector_clusters,
 )
 from vitrine.llm.near_duplicates import near_duplicate_groups
 from vitrine.llm.repeated_passages import repeated_passages, same_row
-from vitrine.llm.tables import DOCUMENTS, LABELS, stored
+from vitrine.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, stored
 from vitrine.llm.tokens import vocabulary_path
 from vitrine.session import scratch_path
 from vitrine.tables import read_table
@@ -106,6 +111,29 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, tables_dir, DOCUMENTS))
 
 
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which one of the documents with equal texts stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def source_divergence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words differ from those of the other sources of its language."""
+    return source_divergence.audit_sources(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def vector_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster and squared distance of every embedding, with totals and a digest of its centroid."""
+    assigned, centroids = vector_clusters.cluster_vectors(read_table(spark, tables_dir, EMBEDDINGS))
+    digests = spark.createDataFrame(
+        [(number, sha256(",".join(map(str, centroid)).encode()).hexdigest())
+         for number, centroid in enumerate(centroids.tolist())], "cluster int, centroid_sha256 string")
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row a cluster.
+    totals = inertia.crossJoin(inertia.agg(F.sum("cluster_inertia").alias("inertia"))).join(digests, "cluster")
+    return assigned.join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def cut_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and runs cut from every document as repeated passages, and a digest of what stays."""
     return passage_report(read_table(spark, tables_dir, DOCUMENTS))

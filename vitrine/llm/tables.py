@@ -9,6 +9,7 @@ from vitrine.session import scratch_path
 
 DOCUMENTS = "documents"
 LABELS = "labels"
+EMBEDDINGS = "embeddings"
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
