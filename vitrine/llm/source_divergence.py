@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ COUNT_FIELDS = ["lang", "source", "term", "count", "documents"]
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        labels = batch.select(["lang", "source"]).to_pandas()
+        labels = pd.DataFrame({name: batch[name].to_numpy(zero_copy_only=False) for name in ("lang", "source")})
         group, groups = pd.factorize(pd.MultiIndex.from_frame(labels))
         # One row without a term makes known every group, also one without terms.
         yield _counted(groups, np.arange(len(groups)), pa.nulls(len(groups), pa.string()), 0, 0)
@@ -85,23 +86,24 @@ def probability(count: Column, total: Column, terms: Column) -> Column:
     return 1 + F.call_function("div", scaled, divisor)
 
 
-def _compare_groups(postings: pd.DataFrame) -> pd.DataFrame:
+def _compare_groups(key: tuple, postings: pa.Table) -> pa.Table:
     """Summed differences between all groups of a language over the terms of one block."""
-    known = postings["term"].isna()
-    peers = postings[known].sort_values("source")
-    names, absent = peers["source"].to_numpy(), peers["p"].to_numpy(np.int64)
-    postings = postings[~known]
-    term, terms = pd.factorize(postings["term"])
-    group, p = np.searchsorted(names, postings["source"].to_numpy()), postings["p"].to_numpy(np.int64)
+    without_term = postings["term"].is_null()
+    peers = postings.filter(without_term).sort_by("source")
+    sources, absent = peers["source"].combine_chunks(), peers["p"].to_numpy()
+    postings = postings.filter(pc.invert(without_term))
+    group, p = pc.index_in(postings["source"], sources).to_numpy().astype(np.int64), postings["p"].to_numpy()
+    coded = postings["term"].combine_chunks().dictionary_encode()
+    term, terms = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
 
     # The index by term: postings of term t lie from first[t] to first[t + 1].
     order = np.argsort(term, kind="stable")
     index_group, index_p = group[order], p[order]
-    first = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
+    first = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=terms))])
     # The matrix by row, each row in ascending order of p, with running sums.
     order = np.lexsort((p, group))
     row_term, row_p = term[order], p[order]
-    rows = np.concatenate([[0], np.cumsum(np.bincount(group, minlength=len(names)))])
+    rows = np.concatenate([[0], np.cumsum(np.bincount(group, minlength=len(sources)))])
     running = np.concatenate([[0], np.cumsum(row_p)])
     keys = group[order] * (2 * SCALE) + row_p
 
@@ -110,23 +112,24 @@ def _compare_groups(postings: pd.DataFrame) -> pd.DataFrame:
         return (value * (2 * split - begin - end) + running[begin] + running[end] - 2 * running[split])
 
     out = []
-    for i in range(len(names)):
+    for i in range(len(sources)):
         begin, end = rows[i], rows[i + 1]
         both_absent = np.abs(absent - absent[i])
-        total = both_absent * (len(terms) - (end - begin) - np.diff(rows))
+        total = both_absent * (terms - (end - begin) - np.diff(rows))
         total += distance_to(absent, begin, end, begin + np.searchsorted(row_p[begin:end], absent))
         total += distance_to(absent[i], rows[:-1], rows[1:],
-                             np.searchsorted(keys, np.arange(len(names)) * (2 * SCALE) + absent[i]))
+                             np.searchsorted(keys, np.arange(len(sources)) * (2 * SCALE) + absent[i]))
         # Scatter the row's terms through the index, where both groups have a posting.
         start, length = first[row_term[begin:end]], np.diff(first)[row_term[begin:end]]
         at = np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
         mine, peer, theirs = np.repeat(row_p[begin:end], length), index_group[at], index_p[at]
         change = (np.abs(mine - theirs) - np.abs(mine - absent[peer]) - np.abs(absent[i] - theirs) + both_absent[peer])
         # Sums stay far below 2 ** 53, so doubles hold them exactly.
-        total += np.bincount(peer, weights=change, minlength=len(names)).astype(np.int64)
-        others = np.arange(len(names)) != i
-        out.append(pd.DataFrame({"source": names[i], "item": names[others], "value": total[others]}))
-    return pd.concat(out)
+        total += np.bincount(peer, weights=change, minlength=len(sources)).astype(np.int64)
+        others = np.flatnonzero(np.arange(len(sources)) != i)
+        out.append(pa.table({"lang": pa.array([key[0].as_py()] * len(others), pa.string()), "source": sources.take(pa.array([i] * len(others), pa.int64())),
+                             "item": sources.take(pa.array(others)), "value": total[others]}))
+    return pa.concat_tables(out)
 
 
 def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -144,7 +147,7 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms
     without kept terms are compared too, with differences of 0 where the
     language keeps none. A repeated row counts each time. Other columns are
     ignored, an empty table gives an empty result, and a text of any length is
-    counted whole in about 60 times its size of memory.
+    counted whole in about 20 times its size of memory.
     """
     counts = stored(term_counts(docs), "terms")
     same_term = Window.partitionBy("lang", "term")
@@ -155,35 +158,30 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms
                   .select("lang", "source", "term", "count", "lang_count"), "kept-terms")
     langs = kept.groupBy("lang").agg(F.countDistinct("term").alias("terms"), F.sum("count").alias("lang_total"),
                                      F.count("*").alias("postings"))
+    # A block has at least as many postings as its language has pairs of groups.
+    block_size = F.greatest(F.lit(BLOCK_POSTINGS), F.col("sources") * F.col("sources"))
     groups = (counts.filter("term is null").select("lang", "source")
               .join(kept.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left")
-              .join(langs, "lang", "left").fillna(0, ["total", "terms", "postings"]))
+              .join(langs, "lang", "left").fillna(0, ["total", "terms", "postings"])
+              .withColumn("sources", F.count("*").over(Window.partitionBy("lang")))
+              .withColumn("blocks", F.greatest(F.ceil(F.col("postings") / block_size), F.lit(1))))
 
-    shares = kept.join(groups.select("lang", "source", "total", "terms", "lang_total"), ["lang", "source"]).select(
+    shares = kept.join(groups, ["lang", "source"]).select(
         "lang", "source", "term", probability(F.col("count"), F.col("total"), F.col("terms")).alias("p"),
-        probability(F.col("lang_count"), F.col("lang_total"), F.col("terms")).alias("q"))
+        probability(F.col("lang_count"), F.col("lang_total"), F.col("terms")).alias("q"),
+        F.pmod(F.xxhash64("term"), "blocks").alias("block"))
     by_term = shares.filter("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                                             (F.col("p") - F.col("q")).alias("value"))
 
-    # A block has at least as many postings as its language has pairs of groups.
-    same_lang = Window.partitionBy("lang")
-    peers = groups.withColumn("sources", F.count("*").over(same_lang)).withColumn(
-        "blocks", F.ceil(F.col("postings") / F.greatest(F.lit(BLOCK_POSTINGS), F.col("sources") * F.col("sources"))))
-    everywhere = peers.select(
+    # Every block also gets one row without a term from each group of its language: the baseline.
+    some_terms = F.when(F.col("terms") > 0, F.col("terms"))
+    everywhere = groups.select(
         "lang", "source", F.lit(None).cast("string").alias("term"),
-        F.when(F.col("terms") > 0, probability(F.lit(0), F.col("total"), F.when(F.col("terms") > 0, F.col("terms"))))
-        .otherwise(0).alias("p"),
-        F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks"), F.lit(1)) - 1)).alias("block"))
-    blocks_of = peers.groupBy("lang").agg(F.max("blocks").alias("blocks"))
-    placed = shares.join(blocks_of, "lang").select(
-        "lang", "source", "term", "p", F.pmod(F.xxhash64("term"), "blocks").alias("block"))
-
-    def compared(key: tuple, postings: pd.DataFrame) -> pd.DataFrame:
-        return _compare_groups(postings).assign(lang=key[0]) if len(postings) > 1 else pd.DataFrame(
-            {"lang": [], "source": [], "item": [], "value": []})
-
-    by_source = (placed.unionByName(everywhere).groupBy("lang", "block")
-                 .applyInPandas(compared, "lang string, source string, item string, value long")
+        F.coalesce(probability(F.lit(0), F.col("total"), some_terms), F.lit(0)).alias("p"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+
+    by_source = (shares.drop("q").unionByName(everywhere).groupBy("lang", "block")
+                 .applyInArrow(_compare_groups, "lang string, source string, item string, value long")
                  .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
                  .select("lang", "source", F.lit("pair").alias("part"), "item", "value"))
 
