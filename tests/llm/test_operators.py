@@ -37,7 +37,8 @@ def texts() -> dict[int, str | None]:
     changed[40] = "changed"
     return {0: None, 1: "", 2: " \n\t ", 3: "word", 4: base, 5: base, 6: " ".join(changed), 7: prose(2, 90),
             8: "a" * 3000, 9: prose(3, 4000), 10: "é ñ 漢字   x\r\ny", 11: prose(4, 60) + "\n" + base,
-            12: "one two three four five six seven eight nine\n" * 30}
+            12: "one two three four five six seven eight nine\n" * 30,
+            13: "a special <|endoftext|> token, another<|endoftext|>\n end"}
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,6 @@ def docs(spark, texts):
 @pytest.fixture(scope="module")
 def ids(texts) -> dict[int, np.ndarray]:
     tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
     return {key: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
             for key, text in texts.items()}
 

@@ -12,7 +12,6 @@ ascending document order, and so do the blocks of a shard.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.tables import stored
-from vitrine.llm.tokens import encoder, with_end
+from vitrine.llm.tokens import END_ID, encoder
 
 TEXTS_AT_ONCE = 256
 BLOCK_IDS = 500_000
@@ -57,32 +56,49 @@ def unpack_ranks(control: bytes, data: bytes, size: int) -> np.ndarray:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """doc_id and the ids of its whole text with the end id, two bytes each where they fit."""
+    """doc_id, n_ids and the ids of its whole text with the end id, in two bytes each where all of them fit.
+
+    Every task adds a last row without ids. Its column seen has how often each
+    id occurred in the task's texts, so no later step reads the ids to count them.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = encoder(vocabulary).encode
+        encode_texts, end = encoder(vocabulary).encode, np.uint32(END_ID).tobytes()
+        total = np.zeros(1, dtype=np.int64)
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
-                ids = [with_end(one).tobytes() for one in encode_texts(part["text"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                texts = [ids + end for ids in encode_texts(part["text"].to_pylist())]
+                sizes = np.array([len(ids) // 4 for ids in texts])
+                ids = np.frombuffer(b"".join(texts), "<u4")
+                found = np.bincount(ids, minlength=len(total))
+                found[:len(total)] += total
+                total = found
+                ids = ids.astype("<u2") if ids.max() < 1 << 16 else ids
+                ends = np.concatenate([[0], np.cumsum(sizes)]) * ids.itemsize
+                packed = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(sizes), packed.cast(pa.binary()), pa.nulls(len(texts), pa.binary())], ENCODED_NAMES)
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total.tobytes()])], ENCODED_NAMES)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        encode, "doc_id long, ids binary")
+        encode, "doc_id long, n_ids long, ids binary, seen binary")
+
+
+ENCODED_NAMES = ["doc_id", "n_ids", "ids", "seen"]
 
 
 def count_ids(encoded: DataFrame) -> DataFrame:
     """How often each id occurs over all documents: one row per id of the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "seen"])
+            for counts in batch["seen"]:
+                total = np.frombuffer(counts.as_buffer(), np.int64)
+                seen = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "seen"])
 
-    return encoded.select("ids").mapInArrow(count, "id long, seen long").groupBy("id").agg(F.sum("seen").alias("seen"))
+    return (encoded.select("seen").filter("seen is not null").mapInArrow(count, "id long, seen long")
+            .groupBy("id").agg(F.sum("seen").alias("seen")))
 
 
 def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
@@ -112,8 +128,8 @@ def write_id_files(encoded: DataFrame, by_rank: np.ndarray, path: str) -> None:
                 [pa.array([value], kind) for value, kind in zip(row, BLOCK_TYPES, strict=True)], BLOCK_NAMES)
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
-                ids = np.frombuffer(ids.as_buffer(), "<u4")
+            for doc_id, size_of, ids in zip(batch["doc_id"].to_pylist(), batch["n_ids"].to_pylist(), batch["ids"], strict=True):
+                ids = np.frombuffer(ids.as_buffer(), f"<u{len(ids.as_buffer()) // size_of}")
                 doc_ids.append(doc_id)
                 held.append(ids)
                 size += len(ids)
@@ -123,7 +139,8 @@ def write_id_files(encoded: DataFrame, by_rank: np.ndarray, path: str) -> None:
         if held:
             yield full()
 
-    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    (encoded.filter("ids is not null").select("doc_id", "n_ids", "ids")
+     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
      .mapInArrow(write, BLOCK_SCHEMA).write.option("compression", "none").parquet(path))
 
 

@@ -39,7 +39,8 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # These are found before words are, wherever they stand in a text.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
@@ -72,10 +73,9 @@ class TextEncoder:
                 out.append(self._encode_all([text])[0])
         return out
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """The text cut before every blank and line feed, unless it holds the cutting mark."""
-        if "\0" in text:
+    def _pieces(self, text: str) -> list[str]:
+        """The text cut before every blank and line feed, unless it holds the cutting mark or a special token."""
+        if "\0" in text or any(token in text for token in self.special):
             return [""]
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
