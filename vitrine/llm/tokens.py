@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -60,15 +61,12 @@ class TextEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         pieces = [self._pieces(text) if text else [] for text in texts]
-        found = [list(map(self.known.get, words)) for words in pieces]
-        new = {word for words, ids in zip(pieces, found, strict=True)
-               for word, one in zip(words, ids, strict=True) if one is None}
+        new = set(chain.from_iterable(filterfalse(self.known.__contains__, words) for words in pieces))
         self._learn([word for word in new if _stands_alone(word)])
         out: list[bytes] = []
-        for text, words, ids in zip(texts, pieces, found, strict=True):
+        for text, words in zip(texts, pieces, strict=True):
             try:
-                out.append(b"".join([self.known[word] if one is None else one
-                                     for word, one in zip(words, ids, strict=True)]))
+                out.append(b"".join(map(self.known.__getitem__, words)))
             except KeyError:
                 out.append(self._encode_all([text])[0])
         return out
