@@ -32,11 +32,12 @@ def test_compact_and_lookup_commands(spark, tmp_path, capsys):
     table = KeyedTable(spark, str(tmp_path / "keyed"))
     table.put_batch(spark.createDataFrame([("U1#20240101000030", "x"), ("U10#20240101000030", "y")],
                                           "rowkey string, info string"), 0)
+    table.put_batch(spark.createDataFrame([("U1#20240101000100", "z")], "rowkey string, info string"), 1)
     assert main(["compact", "--table", table.root]) == 0
-    compacted = capsys.readouterr().out.strip().splitlines()[-1]
-    assert main(["lookup", "--compacted", compacted, "--user", "U1"]) == 0
+    assert "2 rows from U1#20240101000030" in capsys.readouterr().out
+    assert main(["lookup", "--table", table.root, "--user", "U1"]) == 0
     out = capsys.readouterr().out
-    assert "U1#20240101000030" in out and "U10#" not in out
+    assert "U1#20240101000030" in out and "U1#20240101000100" in out and "U10#" not in out
 
 
 def test_run_command_shows_a_job(spark, sf0001, capsys):

@@ -90,10 +90,9 @@ def test_prefix_lookup_is_pushed_into_the_scan(spark, tmp_path):
     rows_ = spark.createDataFrame([(f"U{i}#20240101000030", str(i)) for i in range(50)],
                                   "rowkey string, info string")
     table.put_batch(rows_, 0)
-    compacted = table.read_compacted(table.compact())
-    plan = physical(KeyedTable.lookup_prefix(compacted, "U7#"))
-    assert "StringStartsWith(rowkey,U7#)" in plan
-    assert [r.info for r in KeyedTable.lookup_prefix(compacted, "U7#").collect()] == ["7"]
+    found = table.lookup_prefix("U7#")
+    assert "StringStartsWith(rowkey,U7#)" in physical(found)
+    assert [r.info for r in found.collect()] == ["7"]
 
 
 @pytest.mark.parametrize("name", ["anti_join_non_buyers", "left_join_aggregates", "enrich_orders"])

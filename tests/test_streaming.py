@@ -61,9 +61,12 @@ def test_late_events_only_miss_closed_windows(spark, tmp_path):
     records = read_topic(spark, mirror=mirror, start="earliest", max_per_trigger=1)
     query = continuous.start_window_counts(records, sink, checkpoint, ONCE)
     continuous.await_all([query])
-    report = continuous.late_data_report(spark, query).orderBy("batch_id").collect()
-    dropped = [r.rows_dropped_by_watermark for r in report if r.input_rows]
-    assert dropped == [0, 0, 0, 1, 0, 0, 4, 0]
+    late, late_checkpoint = str(tmp_path / "late"), str(tmp_path / "late-ck")
+    continuous.await_all([continuous.start_late_event_counts(records, late, late_checkpoint, ONCE)])
+    report = continuous.late_event_report(spark, late).orderBy("batch_id").collect()
+    assert [r.input_rows for r in report] == [3, 1, 1, 1, 1, 1, 1, 1]
+    assert [r.late_events for r in report] == [0, 0, 0, 1, 0, 0, 1, 0]
+    assert [r.lost_events for r in report] == [0, 0, 0, 0, 0, 0, 1, 0]
     counts = spark.read.parquet(sink).where(F.unix_millis("window_end") <= MIDNIGHT_MS + 150000)
     got = {}
     for r in counts.collect():
@@ -131,11 +134,12 @@ def test_keyed_puts_replay_and_prefix(spark, tmp_path):
     table.put_batch(spark.createDataFrame([("U1#1", "c")], "rowkey string, info string"), 1)
     resolved = {r.rowkey: (r.batch_id, r.info) for r in table.resolved().collect()}
     assert resolved == {"U1#1": (1, "c"), "U10#1": (0, "b")}
-    compacted = table.read_compacted(table.compact())
-    assert [r.rowkey for r in KeyedTable.lookup_prefix(compacted, "U1#").collect()] == ["U1#1"]
-    assert [r.rowkey for r in KeyedTable.scan_forward(compacted, 1).collect()] == ["U1#1"]
-    assert [r.rowkey for r in KeyedTable.scan_reversed(compacted, 1).collect()] == ["U10#1"]
-    assert table.count_keys().first().rows == 2
+    for _ in range(2):
+        assert [r.rowkey for r in table.lookup_prefix("U1#").collect()] == ["U1#1"]
+        assert [r.rowkey for r in table.scan_forward(1).collect()] == ["U1#1"]
+        assert [r.rowkey for r in table.scan_reversed(1).collect()] == ["U10#1"]
+        assert table.count_keys().first().rows == 2
+        table.compact()
 
 
 def test_fanout_delivers_each_line_once_per_sink(spark, tmp_path):

@@ -6,8 +6,8 @@ Commands:
   root and publish the five daily tables;
 * ``ingest``  fan finished log files out to the raw archive and the event topic;
 * ``stream``  run the trending and cart-alert queries from the event topic;
-* ``compact`` write the current rows of a keyed table, sorted by key, to a new folder;
-* ``lookup``  print the current rows of a compacted keyed table for one user;
+* ``compact`` merge the new puts of a keyed table into sorted runs;
+* ``lookup``  print the current rows of a keyed table for one user;
 * ``run``     run any job of ``vitrine.jobs`` over a folder of landed tables and
   show its rows or write them as Parquet.
 
@@ -61,8 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     compact = sub.add_parser("compact", help="compact a keyed table")
     compact.add_argument("--table", required=True)
 
-    lookup = sub.add_parser("lookup", help="alerts of one user from a compacted keyed table")
-    lookup.add_argument("--compacted", required=True)
+    lookup = sub.add_parser("lookup", help="alerts of one user from a keyed table")
+    lookup.add_argument("--table", required=True)
     lookup.add_argument("--user", required=True)
 
     run = sub.add_parser("run", help="run one job over a folder of landed tables")
@@ -111,7 +111,8 @@ def main(argv: list[str] | None = None) -> int:
         continuous.await_all([continuous.start_trending(source(trending), trending, trigger),
                               continuous.start_cart_alerts(source(alerts), alerts, trigger)])
     elif args.command == "compact":
-        print(KeyedTable(spark, args.table).compact())
+        for run in KeyedTable(spark, args.table).compact().runs:
+            print(f"{run.rows} rows from {run.least} to {run.greatest}")
     elif args.command == "run":
         from vitrine import jobs
         if args.job not in job_names():
@@ -122,7 +123,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result.show(args.show, truncate=False)
     elif args.command == "lookup":
-        rows = KeyedTable.lookup_prefix(spark.read.parquet(args.compacted), args.user + "#")
+        rows = KeyedTable(spark, args.table).lookup_prefix(args.user + "#")
         rows.orderBy("rowkey").show(rows.count(), truncate=False)
     return 0
 

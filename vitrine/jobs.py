@@ -33,7 +33,7 @@ from vitrine.schema import (
     PURCHASE,
     VIEW,
 )
-from vitrine.sinks.keyed import KeyedTable
+from vitrine.sinks.keyed import KeyedTable, scan_reversed
 from vitrine.sinks import warehouse
 from vitrine.session import scratch_path
 from vitrine.sources.topic import decode_json_events as decode_records
@@ -362,20 +362,19 @@ def _imported_alert_puts(spark: SparkSession, tables_dir: str) -> KeyedTable:
 
 
 def upsert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resolve keyed alert writes and compact them, sorted by key, into a new location."""
+    """Resolve keyed alert writes after merging them into sorted runs."""
     table = _imported_alert_puts(spark, tables_dir)
-    return table.read_compacted(table.compact())
+    table.compact()
+    return table.resolved()
 
 
 def lookup_by_key_prefix(spark: SparkSession, tables_dir: str,
                          user: str = "U999000001") -> DataFrame:
-    table = _imported_alert_puts(spark, tables_dir)
-    return KeyedTable.lookup_prefix(table.read_compacted(table.compact()), user + "#")
+    return _imported_alert_puts(spark, tables_dir).lookup_prefix(user + "#")
 
 
 def scan_keys_forward(spark: SparkSession, tables_dir: str, limit: int = 3) -> DataFrame:
-    table = _imported_alert_puts(spark, tables_dir)
-    return KeyedTable.scan_forward(table.read_compacted(table.compact()), limit)
+    return _imported_alert_puts(spark, tables_dir).scan_forward(limit)
 
 
 def count_keyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,7 +384,7 @@ def count_keyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_keys_reversed(spark: SparkSession, tables_dir: str, limit: int = 5) -> DataFrame:
     """The last keys of the trending table: newest window, worst rank first."""
-    return KeyedTable.scan_reversed(trending_products(spark, tables_dir), limit)
+    return scan_reversed(trending_products(spark, tables_dir), limit)
 
 
 # --- warehouse -------------------------------------------------------------------------------

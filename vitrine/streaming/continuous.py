@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.keys import pack_alert_info, pack_trending_info
+from vitrine.functions.times import event_timestamp, window_end_after
 from vitrine.plans.alerts import ALERT_MIN_VALUE, ALERT_SIZE_MS, ALERT_SLIDE_MS, \
     alerts_from_totals, cart_window_totals
+from vitrine.plans.cart_sessions import SESSION_GAP_MS, SESSION_VALUES, abandoned_carts, session_totals
+from vitrine.plans.orders import merge_order_states, order_states, tracked_orders
 from vitrine.plans.trending import TRENDING_SIZE_MS, TRENDING_SLIDE_MS, TRENDING_TOP_N, \
     rank_trending, trending_counts
 from vitrine.operators.windows import timed_and_present, window_aggregate
@@ -32,6 +35,8 @@ from vitrine.sinks.keyed import KeyedTable
 from vitrine.sources.topic import decode_json_events
 
 WATERMARK_DELAY = "10 seconds"
+# How late an event may be and still be deduplicated: a day covers retries and late flushes.
+DEDUP_DELAY_MS = 86_400_000
 CHECKPOINT_INTERVAL = "30 seconds"
 
 TRENDING_VALUES = ["window_start", "window_end", "ranking", "product_id", "category", "views",
@@ -116,6 +121,16 @@ def alerts_table(table: KeyedTable) -> DataFrame:
     return table.resolved().select("rowkey", *ALERT_VALUES)
 
 
+def session_alerts_table(table: KeyedTable) -> DataFrame:
+    """Current rows of a keyed table of abandoned carts."""
+    return table.resolved().select(*SESSION_VALUES)
+
+
+def orders_table(table: KeyedTable) -> DataFrame:
+    """Current state of every order in a table made by :func:`order_table`."""
+    return tracked_orders(table.resolved())
+
+
 def start_window_counts(records: DataFrame, sink: str, checkpoint: str,
                         trigger: Trigger = Trigger(), size_ms: int = TRENDING_SIZE_MS,
                         slide_ms: int = TRENDING_SLIDE_MS,
@@ -169,20 +184,78 @@ def await_all(queries: list[StreamingQuery]) -> None:
         raise
 
 
-def late_data_report(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per micro-batch: input rows, rows dropped by the watermark and the watermark.
+def start_cart_session_alerts(records: DataFrame, table: KeyedTable, trigger: Trigger = Trigger(),
+                              gap_ms: int = SESSION_GAP_MS, min_value: float = ALERT_MIN_VALUE,
+                              delay: str = WATERMARK_DELAY,
+                              name: str = "cart_session_alerts") -> StreamingQuery:
+    """One alert per abandoned cart, raised when its shopper has been silent for the gap.
+
+    Open sessions are the stream's state. An event that is later than the gap and the
+    delay together may find its session closed and is then left out.
+    """
+    totals = session_totals(watermarked_events(records, delay), gap_ms)
+    return start_keyed_query(abandoned_carts(totals, min_value), table, lambda rows: rows, name, trigger)
+
+
+def order_table(spark: SparkSession, root: str) -> KeyedTable:
+    """A keyed table whose puts are partial order states."""
+    return KeyedTable(spark, root, merge_order_states)
+
 
-    Built from the query's own progress reports, one row per batch. A query
-    keeps its latest ``spark.sql.streaming.numRecentProgressUpdates`` reports
-    (100 by default); raise it before starting a query whose every batch must
-    be reported.
+def start_order_tracker(records: DataFrame, table: KeyedTable, trigger: Trigger = Trigger(),
+                        name: str = "order_tracker") -> StreamingQuery:
+    """Keep the state of every order in ``table`` (see :func:`order_table`).
+
+    There is no watermark: an update counts however late it comes. The stream itself
+    holds no state either. Each batch adds what it knows, and the table merges it.
     """
-    rows = []
-    for progress in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                      for op in progress.get("stateOperators", []))
-        rows.append((progress["batchId"], progress.get("numInputRows", 0), dropped,
-                     progress.get("eventTime", {}).get("watermark")))
-    frame = spark.createDataFrame(
-        rows, "batch_id long, input_rows long, rows_dropped_by_watermark long, watermark string")
-    return frame.withColumn("watermark", F.to_timestamp("watermark"))
+    return start_keyed_query(decode_json_events(records), table, order_states, name, trigger)
+
+
+def start_deduplicated_events(records: DataFrame, sink: str, checkpoint: str, trigger: Trigger = Trigger(),
+                              delay_ms: int = DEDUP_DELAY_MS) -> StreamingQuery:
+    """Append each event once, by its id, to a Parquet file sink.
+
+    Events may arrive up to ``delay_ms`` behind the greatest event time seen. Ids are
+    remembered as long as a copy within that time of the first can still arrive, and
+    then forgotten. Rows without an id or type are dropped, as cleaning does.
+    """
+    # Spark drops an event at the watermark itself; one more millisecond keeps it.
+    events = watermarked_events(records, f"{delay_ms + 1} milliseconds")
+    named = events.where(timed_and_present("ts", "event_id") & timed_and_present("ts", "event_type"))
+    writer = (named.dropDuplicatesWithinWatermark(["event_id"]).writeStream.outputMode("append")
+                   .format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
+    return trigger.apply(writer).start()
+
+
+def start_late_event_counts(records: DataFrame, sink: str, checkpoint: str, trigger: Trigger = Trigger(),
+                            size_ms: int = TRENDING_SIZE_MS, slide_ms: int = TRENDING_SLIDE_MS,
+                            delay_ms: int = 10_000) -> StreamingQuery:
+    """Count, per micro-batch, the events that came too late for windows already closed.
+
+    Every event is compared with the watermark its batch started with: the greatest
+    event time of all earlier batches minus the delay. ``late_events`` missed at least
+    one of their windows, ``lost_events`` all of them. A batch writes one row to a folder
+    of its own and finds the greatest time so far in that of the batch before it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = spark.read.parquet(f"{sink}/batch_id={batch_id - 1}").first().seen_ms if batch_id else None
+        watermark = F.lit(None if before is None else before - delay_ms).cast("long")
+        first_end = window_end_after("event_time", slide_ms)
+        (batch.agg(F.count(F.lit(1)).alias("input_rows"),
+                   F.count_if(first_end <= watermark).alias("late_events"),
+                   F.count_if(first_end + (size_ms - slide_ms) <= watermark).alias("lost_events"),
+                   event_timestamp(watermark).alias("watermark"),
+                   F.greatest(F.max("event_time"), F.lit(before).cast("long")).alias("seen_ms"))
+              .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+
+    writer = (decode_json_events(records).where(F.col("ts").isNotNull()).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    return trigger.apply(writer).start()
+
+
+def late_event_report(spark: SparkSession, sink: str) -> DataFrame:
+    """Per micro-batch: events, late and lost ones, and the watermark they met."""
+    return spark.read.parquet(sink).select(F.col("batch_id").cast("long").alias("batch_id"), "input_rows",
+                                           "late_events", "lost_events", "watermark")
