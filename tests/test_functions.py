@@ -61,7 +61,8 @@ def test_cents_round_half_up_from_decimal_text(spark, specs):
     for r in got.collect():
         want = Decimal(repr(r.price)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert r.c == want and r.a == want * r.qty and r.r == float(want)
-        assert r.t == f"{want:.2f}"
+        # A decimal has no negative zero.
+        assert r.t == f"{want + 0:.2f}"
 
 
 def test_known_roundings_and_ratios(spark):

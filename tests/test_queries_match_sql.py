@@ -69,6 +69,9 @@ CASES = [
     ("lookup_by_key_prefix", jobs.lookup_by_key_prefix, sink_sql.LOOKUP_BY_KEY_PREFIX_SQL),
     ("count_keyed_rows", jobs.count_keyed_rows, sink_sql.COUNT_KEYED_ROWS_SQL),
     ("query_warehouse", jobs.query_warehouse, sink_sql.QUERY_WAREHOUSE_SQL),
+    ("products_bought_together", jobs.products_bought_together, plan_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("cart_recovery", jobs.cart_recovery, plan_sql.CART_RECOVERY_SQL),
+    ("warehouse_scorecard", jobs.warehouse_scorecard, plan_sql.WAREHOUSE_SCORECARD_SQL),
     ("warehouse_catalog", jobs.warehouse_catalog, sink_sql.WAREHOUSE_CATALOG_SQL),
 ]
 

@@ -24,7 +24,7 @@ from vitrine.functions.times import (
     window_end_after,
 )
 from vitrine.operators import aggregates, dedup, filters, joins, projections, ranking
-from vitrine.plans import alerts, cleaning, daily_batch, quality, reports, trending
+from vitrine.plans import alerts, baskets, cleaning, daily_batch, quality, recovery, reports, scorecard, trending
 from vitrine.schema import (
     ADD_TO_CART,
     DELIVERY_UPDATE,
@@ -35,6 +35,7 @@ from vitrine.schema import (
 )
 from vitrine.sinks.keyed import KeyedTable, scan_reversed
 from vitrine.sinks import warehouse
+from vitrine.sinks.day_versions import DayVersions
 from vitrine.session import scratch_path
 from vitrine.sources.topic import decode_json_events as decode_records
 from vitrine.tables import ALERT_PUTS, LOG_LINES, SHOP_EVENTS, TOPIC_RECORDS, read_table
@@ -347,6 +348,18 @@ def pack_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.alert_keyed_layout(abandoned_cart_alerts(spark, tables_dir))
 
 
+# --- shoppers and baskets ---------------------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift over chance."""
+    return baskets.products_bought_together(filters.filter_valid_purchases(_clean(spark, tables_dir)))
+
+
+def cart_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When alerted carts were bought after all."""
+    return recovery.cart_recovery(abandoned_cart_alerts(spark, tables_dir), _events(spark, tables_dir))
+
+
 # --- topic records ---------------------------------------------------------------------------
 
 def decode_json_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,3 +428,12 @@ def query_warehouse(spark: SparkSession, tables_dir: str,
     return warehouse.query_warehouse(
         spark, f"SELECT dt, category, revenue, orders FROM `{database}`.revenue_by_category "
                f"WHERE dt IN ({', '.join(repr(d) for d in days)}) ORDER BY revenue DESC")
+
+
+def warehouse_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every arrival day in a session of its own, then read the days back in another."""
+    root = scratch_path(spark, "day-versions")
+    for row in _events(spark, tables_dir).select("dt").distinct().collect():
+        run = spark.newSession()
+        scorecard.publish_day(DayVersions(run, root), _events(run, tables_dir), row.dt)
+    return scorecard.scorecard(DayVersions(spark, root))

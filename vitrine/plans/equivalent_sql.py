@@ -300,3 +300,38 @@ SELECT dt, city, hour, views, cart_adds, purchases,
        {half_up('purchases', 'cart_adds', 4)} AS cart_to_purchase_rate
 FROM g
 """
+
+WAREHOUSE_SCORECARD_SQL = f"""
+WITH days AS (SELECT dt, COUNT(*) AS events FROM ({CLEAN_EVENTS_SQL}) GROUP BY dt)
+SELECT dt, events,
+  coalesce((SELECT CAST(sum(CAST(revenue AS DECIMAL(24,2))) AS DOUBLE) FROM ({REVENUE_BY_CATEGORY_SQL}) r WHERE r.dt = days.dt), 0) AS revenue,
+  coalesce((SELECT sum(views) FROM ({CONVERSION_FUNNEL_SQL}) f WHERE f.dt = days.dt), 0)::BIGINT AS views,
+  coalesce((SELECT sum(users_abandoned) FROM ({CART_ABANDONMENT_BY_CITY_SQL}) a WHERE a.dt = days.dt), 0)::BIGINT AS users_abandoned,
+  coalesce((SELECT sum(orders) FROM ({DELIVERY_STATUS_BY_CITY_SQL}) d WHERE d.dt = days.dt), 0)::BIGINT AS orders,
+  coalesce((SELECT sum(delayed_orders) FROM ({DELIVERY_STATUS_BY_CITY_SQL}) d WHERE d.dt = days.dt), 0)::BIGINT AS delayed_orders
+FROM days
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH items AS (SELECT DISTINCT order_id, product_id FROM ({CLEAN_EVENTS_SQL})
+               WHERE event_type = 'purchase' AND price IS NOT NULL AND quantity IS NOT NULL AND order_id IS NOT NULL AND product_id IS NOT NULL),
+counts AS (SELECT product_id, COUNT(*) AS orders FROM items GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together,
+       any_value(ca.orders) AS orders_a, any_value(cb.orders) AS orders_b,
+       COUNT(*)::DOUBLE * (SELECT COUNT(DISTINCT order_id) FROM items)
+         / (any_value(ca.orders)::DOUBLE * any_value(cb.orders)) AS lift
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN counts ca ON ca.product_id = a.product_id JOIN counts cb ON cb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""
+
+CART_RECOVERY_SQL = f"""
+WITH followed AS (
+  SELECT a.*, (SELECT min(event_time) FROM shop_events p
+               WHERE p.event_type = 'purchase' AND p.user_id = a.user_id
+                 AND p.event_time >= epoch_ms(a.window_end)) AS bought
+  FROM ({ABANDONED_CART_ALERTS_SQL}) a)
+SELECT user_id, min(window_end) AS first_alert, max(window_end) AS last_alert, COUNT(*) AS alerts,
+       max(cart_value) AS cart_value, epoch_ms(bought) AS bought_at
+FROM followed GROUP BY user_id, bought
+"""

@@ -7,33 +7,35 @@ file listing skips them, so only finished files are read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.schema import RAW_DAY_SCHEMA
+from vitrine.schema import EVENT_SCHEMA, RAW_DAY_SCHEMA
 from vitrine.sinks.warehouse import check_day
+from vitrine.sources.json_fields import with_json_fields
 
 
 def scan_json_day(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Read raw days with the declared event schema (never inferred).
 
-    The default permissive mode gives exactly one row per non-blank line: a
-    malformed line becomes a row of nulls, a field of the wrong JSON type is
-    null while the rest of its row stays, blank and whitespace-only lines give
-    no row and unknown fields are ignored. ``dt`` is declared as a string, so
-    partition discovery never turns it into a date.
+    Every line gives one row, except blank and whitespace-only ones: a malformed
+    line becomes a row of nulls, a field of the wrong JSON type is null while the
+    rest of its row stays, and unknown fields are ignored. ``dt`` is declared as
+    a string, so partition discovery never turns it into a date.
 
     With ``day`` only that folder is listed, and a missing folder raises
     ``PATH_NOT_FOUND`` instead of silently yielding an empty day.
     """
     # One line per "\n": a stray carriage return stays inside its line, so such a
     # line is one malformed row rather than two.
-    reader = (spark.read.schema(RAW_DAY_SCHEMA).option("mode", "PERMISSIVE")
-                   .option("lineSep", "\n"))
+    reader = spark.read.schema("value string, dt string").option("lineSep", "\n")
     root = root.rstrip("/")
     if day is None:
-        return reader.json(root).select(*RAW_DAY_SCHEMA.fieldNames())
-    check_day(day)
-    return (reader.option("basePath", root).json(f"{root}/dt={day}")
-                  .select(*RAW_DAY_SCHEMA.fieldNames()))
+        lines = reader.text(root)
+    else:
+        check_day(day)
+        lines = reader.option("basePath", root).text(f"{root}/dt={day}")
+    return (with_json_fields(lines.where(F.col("value").rlike(r"[^\x00-\x20]")), "value", EVENT_SCHEMA)
+            .select(*RAW_DAY_SCHEMA.fieldNames()))
 
 
 # A file stream ignores files much older than the newest file it has seen (7 days

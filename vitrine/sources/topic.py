@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.times import event_timestamp
+from vitrine.sources.json_fields import with_json_fields
 from vitrine.sources.raw_files import MAX_FILE_AGE
-from vitrine.schema import STREAM_EVENT_COLUMNS, STREAM_EVENT_SCHEMA, TOPIC_COLUMNS, TOPIC_SCHEMA
+from vitrine.schema import STREAM_EVENT_SCHEMA, TOPIC_COLUMNS, TOPIC_SCHEMA
 
 DEFAULT_TOPIC = "shop.events"
 
@@ -118,12 +119,10 @@ def decode_json_events(records: DataFrame) -> DataFrame:
     without a time are dropped. No deduplication or text normalisation, so a
     retried value gives two events. Works on a stream or a table.
     """
-    parsed = (records.where(F.col("value").isNotNull())
-                     .select(F.from_json(F.col("value").cast("string"), STREAM_EVENT_SCHEMA,
-                                         {"mode": "PERMISSIVE"}).alias("e")))
-    return (parsed.select(*[F.col(f"e.{c}").alias(c) for c in STREAM_EVENT_COLUMNS])
-                  .where(F.col("event_time").isNotNull())
-                  .withColumn("ts", event_timestamp("event_time")))
+    texts = records.where(F.col("value").isNotNull()).select(F.col("value").cast("string").alias("value"))
+    return (with_json_fields(texts, "value", STREAM_EVENT_SCHEMA).drop("value")
+            .where(F.col("event_time").isNotNull())
+            .withColumn("ts", event_timestamp("event_time")))
 
 
 def lines_as_records(lines: DataFrame, topic: str = DEFAULT_TOPIC,
