@@ -9,7 +9,7 @@ Large groups are not expanded into pairs. Equal shingle sets are one class from
 the start. Each list first compares its members with a few of its own, the most
 typical one among them, which joins most of a large group. After that, only
 members outside the list's main group are compared with the rest of the list, in
-blocks and by bitmaps of their shingles; pairs that may be alike leave a block.
+blocks of full shingle sets; only links that join two groups leave a block.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ SKETCH_SIZE = 32
 SHARED_AT_LEAST = 11
 PIVOTS = 3
 BLOCK_ROWS = 250
+BLOCK_SHINGLES = 400_000
+BITS_PER_SHINGLE = 8
 
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -101,22 +103,37 @@ def may_be_alike(left: Column, right: Column) -> Column:
     return both >= size * share - 5 * F.sqrt(size * (share * (1 - share)))
 
 
-def bitmaps(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """class and bits: one bit set per shingle, by its hash, of at least four bits per shingle."""
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def full_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """class and shingles: its sorted distinct shingle hashes, eight bytes each."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 hashes, bounds = shingle_sets(block)
-                marked = []
-                for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-                    bits = np.zeros(max(64, 1 << int(4 * (end - start) - 1).bit_length()), dtype=bool)
-                    bits[hashes[start:end] & np.uint64(len(bits) - 1)] = True
-                    marked.append(np.packbits(bits).tobytes())
+                sets = [hashes[start:end].tobytes() for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["class"][block.first:block.first + block.rows], pa.array(marked, pa.binary())], ["class", "bits"])
+                    [batch["class"][block.first:block.first + block.rows], pa.array(sets, pa.binary())], ["class", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("class"), "text").join(classes, "class", "left_semi")
-    return texts.mapInArrow(mark, "class long, bits binary").groupBy("class").agg(F.first("bits").alias("bits"))
+    return texts.mapInArrow(collect, "class long, shingles binary").groupBy("class").agg(F.first("shingles").alias("shingles"))
+
+
+def alike(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two sorted sets are similar enough."""
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * shared >= PERCENT_ALIKE * (len(left) + len(right) - shared)
+
+
+def by_width(sets: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Bitmaps of the sets, one bit per shingle by its hash, stacked by their width: (rows, bitmaps)."""
+    widths = np.array([max(64, 1 << int(BITS_PER_SHINGLE * len(one) - 1).bit_length()) for one in sets])
+    stacks = []
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        bits = np.zeros((len(rows), width), dtype=bool)
+        for row, at in enumerate(rows):
+            bits[row, sets[at] & np.uint64(width - 1)] = True
+        stacks.append((rows, np.packbits(bits, axis=1).view(np.uint64)))
+    return stacks
 
 
 def may_overlap(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
@@ -133,38 +150,58 @@ def may_overlap(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, rig
     return shared * (100 + PERCENT_ALIKE) >= (left_sizes[:, None] + right_sizes[None, :]) * PERCENT_ALIKE
 
 
-def alike_in_blocks(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one list that may be alike, are of two groups and not both of the main one.
+def joining_links(sides: list[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]) -> list[tuple[int, int]]:
+    """Links between two blocks that join their groups, each confirmed on the full sets.
 
-    ``members`` has value, seen (the length of the list), class, n_shingles, group, main and bits.
+    A side has ids, groups and sets. Once two groups are joined, no other pair of them is
+    looked at, so there are fewer links than members, however many pairs are alike.
+    """
+    (ids, groups, sets), (other_ids, other_groups, other_sets) = sides
+    names, joined = np.unique(np.concatenate([groups, other_groups]), return_inverse=True)
+    groups, other_groups = joined[:len(ids)], joined[len(ids):]
+    root = np.arange(len(names))
+    sizes, other_sizes = (np.array([len(one) for one in some]) for some in (sets, other_sets))
+    links = []
+    for rows, bits in by_width(sets):
+        for other_rows, other_bits in by_width(other_sets):
+            one, two = np.nonzero(may_overlap(bits, sizes[rows], other_bits, other_sizes[other_rows]))
+            one, two = rows[one], other_rows[two]
+            while len(one):
+                apart = root[groups[one]] != root[other_groups[two]]
+                one, two = one[apart], two[apart]
+                for tried, (i, j) in enumerate(zip(one, two, strict=True), 1):
+                    if alike(sets[i], other_sets[j]):
+                        links.append((int(ids[i]), int(other_ids[j])))
+                        root[root == root[other_groups[j]]] = root[groups[i]]
+                        break
+                else:
+                    break
+                one, two = one[tried:], two[tried:]
+    return links
+
+
+def links_in_blocks(members: DataFrame) -> DataFrame:
+    """Links (a, b) that join the groups of each list, but for those within its main group.
+
+    ``members`` has value, blocks (how many the list is cut into), class, group, main and shingles.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 sides = []
-                for name in ("block", "other"):
+                for name in ("block", "other") if batch["other"][row].is_valid else ("block", "block"):
                     rows = batch[name][row].values
-                    ids, sizes, groups = (rows.field(part).to_numpy() for part in ("class", "n_shingles", "group"))
-                    bits = rows.field("bits").to_pylist()
-                    widths = np.array([len(one) for one in bits])
-                    sides.append([(width, ids[at], sizes[at], groups[at], np.frombuffer(
-                        b"".join(bits[i] for i in at), dtype=np.uint64).reshape(len(at), -1))
-                        for width in np.unique(widths) for at in [np.flatnonzero(widths == width)]])
-                for width, ids, sizes, groups, bits in sides[0]:
-                    for other_width, other_ids, other_sizes, other_groups, other_bits in sides[1]:
-                        if max(width, other_width) > 2 * min(width, other_width):
-                            continue
-                        one, two = np.nonzero(may_overlap(bits, sizes, other_bits, other_sizes)
-                                              & (groups[:, None] != other_groups[None, :]))
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.minimum(ids[one], other_ids[two])), pa.array(np.maximum(ids[one], other_ids[two]))],
-                            ["a", "b"])
-
-    part = F.pmod(F.xxhash64("class"), F.ceil(F.col("seen") / BLOCK_ROWS))
-    rows = F.collect_list(F.struct("class", "n_shingles", "group", "bits"))
-    every = members.groupBy("value", part.alias("part")).agg(rows.alias("block"))
-    outside = members.filter("group <> main").groupBy("value", part.alias("part")).agg(rows.alias("other")).drop("part")
-    return every.join(outside, "value").select("block", "other").mapInArrow(compare, "a long, b long").distinct()
+                    sides.append((rows.field("class").to_numpy(), rows.field("group").to_numpy(),
+                                  [np.frombuffer(one.as_buffer(), np.uint64) for one in rows.field("shingles")]))
+                links = joining_links(sides)
+                yield pa.RecordBatch.from_arrays([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+    part = F.pmod(F.xxhash64("class"), "blocks").alias("part")
+    rows = F.collect_list(F.struct("class", "group", "shingles"))
+    every = members.groupBy("value", part).agg(rows.alias("block"))
+    # A list of one block meets itself.
+    outside = members.filter("blocks > 1 and group <> main").groupBy("value", part).agg(rows.alias("other")).drop("part")
+    return every.join(outside, "value", "left").select("block", "other").mapInArrow(compare, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -175,11 +212,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 part = batch.slice(first, 200)
                 sets = [[hashes[start:end] for block in blocks(part[name]) for hashes, bounds in [shingle_sets(block)]
                          for start, end in zip(bounds[:-1], bounds[1:], strict=True)] for name in ("text", "other_text")]
-                alike = []
-                for left, right in zip(*sets, strict=True):
-                    shared = len(np.intersect1d(left, right, assume_unique=True))
-                    alike.append(100 * shared >= PERCENT_ALIKE * (len(left) + len(right) - shared))
-                yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+                same = [alike(left, right) for left, right in zip(*sets, strict=True)]
+                yield part.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("a"), "text")
     others = texts.select(F.col("a").alias("b"), F.col("text").alias("other_text"))
@@ -208,13 +242,17 @@ def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
     grouped = (lists.join(groups, F.col("class") == F.col("node"), "left")
                .select("value", "class", "n_shingles", F.coalesce("component", "class").alias("group")))
-    sizes = grouped.groupBy("value", "group").agg(F.count("*").alias("size"))
-    main = (sizes.groupBy("value").agg(F.max_by("group", F.struct("size", "group")).alias("main"),
-                                       F.count("*").alias("groups"), F.sum("size").alias("seen"))
-            .filter("groups > 1").drop("groups"))
-    members = stored(grouped.join(main, "value"), "members")
-    left = alike_in_blocks(members.join(bitmaps(docs, members.select("class").distinct()), "class"))
-    return links.union(confirmed(left, docs))
+    marks = [F.bit_xor(F.xxhash64("class", F.lit(salt))).alias(f"mark_{salt}") for salt in (1, 2)]
+    sizes = grouped.groupBy("value", "group").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"), *marks)
+    # Blocks are limited in rows and in bytes.
+    parts = F.ceil(F.greatest(F.sum("size") / BLOCK_ROWS, F.sum("shingles") / BLOCK_SHINGLES))
+    # Texts that are alike share many values. Lists with the same members are compared once.
+    main = (sizes.groupBy("value").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.count("*").alias("groups"),
+                                       parts.alias("blocks"), *[F.bit_xor(f"mark_{salt}").alias(f"mark_{salt}") for salt in (1, 2)])
+            .filter("groups > 1").groupBy("mark_1", "mark_2")
+            .agg(F.min(F.struct("value", "main", "blocks")).alias("one")).select("one.*"))
+    members = stored(grouped.join(main, "value").drop("n_shingles"), "members")
+    return links.union(links_in_blocks(members.join(full_sets(docs, members.select("class").distinct()), "class")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
