@@ -35,7 +35,7 @@ def test_no_python_evaluation(spark, sf0001, name):
 
 def test_cleaning_limits_copies_before_the_shuffle(spark, sf0001):
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
-        plan = physical(jobs.clean_events(spark, sf0001))
+        plan = physical(cleaning.clean_events(read_table(spark, sf0001, SHOP_EVENTS)))
     below_shuffle = plan.split("Exchange hashpartitioning(dt", 1)[1]
     assert "WindowGroupLimit" in below_shuffle
     assert "PushedFilters: [IsNotNull(event_id), IsNotNull(event_type), IsNotNull(event_time)" \

@@ -51,9 +51,16 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- cleaning and the daily reports -------------------------------------------------
 
+def _stored_by_day(report: DataFrame, name: str) -> DataFrame:
+    """Write a daily table to a new folder, partitioned by dt, and return what was stored."""
+    path = scratch_path(report.sparkSession, name)
+    report.hint("rebalance", "dt").write.partitionBy("dt").parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path).select(*report.columns)
+
+
 def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned events of every arrival day."""
-    return _clean(spark, tables_dir)
+    return _stored_by_day(_clean(spark, tables_dir), "clean_events")
 
 
 def etl_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,19 +69,19 @@ def etl_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_category(_clean(spark, tables_dir))
+    return _stored_by_day(reports.revenue_by_category(_clean(spark, tables_dir)), "revenue_by_category")
 
 
 def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.conversion_funnel(_clean(spark, tables_dir))
+    return _stored_by_day(reports.conversion_funnel(_clean(spark, tables_dir)), "conversion_funnel")
 
 
 def cart_abandonment_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cart_abandonment_by_city(_clean(spark, tables_dir))
+    return _stored_by_day(reports.cart_abandonment_by_city(_clean(spark, tables_dir)), "cart_abandonment_by_city")
 
 
 def delivery_status_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.delivery_status_by_city(_clean(spark, tables_dir))
+    return _stored_by_day(reports.delivery_status_by_city(_clean(spark, tables_dir)), "delivery_status_by_city")
 
 
 def hourly_city_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

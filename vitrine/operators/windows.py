@@ -48,3 +48,25 @@ def window_aggregate(df: DataFrame, ts: str, size_ms: int, slide_ms: int,
     rest = [c for c in out.columns if c != "window"]
     return out.select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), *rest)
+
+
+def window_totals(df: DataFrame, ts: str, size_ms: int, slide_ms: int, keys: Sequence[str],
+                  sums: dict[str, Column], greatest: Sequence[str] = ()) -> DataFrame:
+    """Counts and sums per hopping window and key, and the greatest value of some columns.
+
+    A table is first reduced to one row per pane (a stretch of one slide) and key; only
+    those few rows are expanded into their windows and added up. A stream expands
+    events instead: a pane would close before the last window that needs it.
+    """
+    if df.isStreaming:
+        return window_aggregate(df, ts, size_ms, slide_ms, keys,
+                                [value.alias(name) for name, value in sums.items()] + [F.max(c).alias(c) for c in greatest])
+    panes = (df.groupBy(F.window(ts, duration_text(slide_ms)).alias("pane"), *keys, *greatest)
+               .agg(*[value.alias(name) for name, value in sums.items()]))
+    step = F.expr(f"INTERVAL '{slide_ms / 1000}' SECOND")
+    last = F.col("pane.start") + F.expr(f"INTERVAL '{size_ms / 1000}' SECOND")
+    return (panes.select(F.explode(F.sequence("pane.end", last, step)).alias("window_end"), *keys, *greatest, *sums)
+                 .groupBy("window_end", *keys)
+                 .agg(*[F.sum(name).alias(name) for name in sums], *[F.max(c).alias(c) for c in greatest])
+                 .select((F.col("window_end") - F.expr(f"INTERVAL '{size_ms / 1000}' SECOND")).alias("window_start"),
+                         "window_end", *keys, *sums, *greatest))

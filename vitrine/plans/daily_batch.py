@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.plans import cleaning, reports
 from vitrine.sinks import warehouse
-from vitrine.sources.raw_files import scan_json_day
+from vitrine.sources.raw_files import day_lines, scan_json_day
 
 REPORTS = (
     ("revenue_by_category", reports.revenue_by_category),
@@ -93,9 +93,9 @@ def run_daily_batch(spark: SparkSession, raw_root: str, database: str = warehous
         days = [warehouse.check_day(day or yesterday_utc())]
         raw = scan_json_day(spark, raw_root, days[0])
     outcome = publish_daily_tables(spark, raw, database, days)
-    # Raw rows per day need only the partition column, so Spark counts the
-    # parsed records without materialising their fields.
-    raw_rows = {r.dt: r["count"] for r in raw.groupBy("dt").count().collect()}
+    # Every line is one raw row, so lines are counted without being parsed again.
+    lines = day_lines(spark, raw_root, None if all_days else days[0])
+    raw_rows = {r.dt: r["count"] for r in lines.groupBy("dt").count().collect()}
     published = spark.createDataFrame(
         [(d, t, counts[d]) for t, counts in outcome.tables.items() for d in days],
         "dt string, table_name string, rows long")

@@ -14,7 +14,7 @@ from vitrine.functions.keys import compose_row_key
 from vitrine.functions.times import utc_compact_label
 from vitrine.operators.aggregates import count_where, type_is
 from vitrine.operators.ranking import top_n_per_group
-from vitrine.operators.windows import timed_and_present, window_aggregate, with_event_ts
+from vitrine.operators.windows import timed_and_present, window_totals, with_event_ts
 from vitrine.schema import ADD_TO_CART, VIEW
 
 TRENDING_SIZE_MS = 120_000
@@ -32,10 +32,9 @@ def trending_counts(events: DataFrame, size_ms: int = TRENDING_SIZE_MS,
     a product with additions but no views still forms a group.
     """
     with_product = events.where(timed_and_present(ts, "product_id"))
-    return window_aggregate(
+    return window_totals(
         with_product, ts, size_ms, slide_ms, ["product_id", "category"],
-        [count_where(type_is(VIEW)).alias("views"),
-         count_where(type_is(ADD_TO_CART)).alias("cart_adds")])
+        {"views": count_where(type_is(VIEW)), "cart_adds": count_where(type_is(ADD_TO_CART))})
 
 
 def trending_order() -> list:
@@ -70,8 +69,7 @@ def top_n_per_window(events: DataFrame, size_ms: int = 3_600_000, slide_ms: int
     slide_ms = slide_ms or size_ms
     timed = with_event_ts(events.where(F.col("event_time").isNotNull()
                                        & F.col("product_id").isNotNull()))
-    counts = window_aggregate(timed, "ts", size_ms, slide_ms, ["product_id"],
-                              [count_where(type_is(VIEW)).alias("views")])
+    counts = window_totals(timed, "ts", size_ms, slide_ms, ["product_id"], {"views": count_where(type_is(VIEW))})
     ranked = top_n_per_group(counts, ["window_start", "window_end"],
                              [F.col("views").desc(), F.col("product_id").asc()], n)
     return ranked.select("window_start", "window_end", F.col("ranking").cast("int"),

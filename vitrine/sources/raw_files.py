@@ -14,14 +14,10 @@ from vitrine.sinks.warehouse import check_day
 from vitrine.sources.json_fields import with_json_fields
 
 
-def scan_json_day(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Read raw days with the declared event schema (never inferred).
-
-    Every line gives one row, except blank and whitespace-only ones: a malformed
-    line becomes a row of nulls, a field of the wrong JSON type is null while the
-    rest of its row stays, and unknown fields are ignored. ``dt`` is declared as
-    a string, so partition discovery never turns it into a date.
+def day_lines(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The lines (``value``) of one raw day or of every day, without blank ones, and their ``dt``.
 
+    ``dt`` is declared as a string, so partition discovery never turns it into a date.
     With ``day`` only that folder is listed, and a missing folder raises
     ``PATH_NOT_FOUND`` instead of silently yielding an empty day.
     """
@@ -29,13 +25,18 @@ def scan_json_day(spark: SparkSession, root: str, day: str | None = None) -> Dat
     # line is one malformed row rather than two.
     reader = spark.read.schema("value string, dt string").option("lineSep", "\n")
     root = root.rstrip("/")
-    if day is None:
-        lines = reader.text(root)
-    else:
-        check_day(day)
-        lines = reader.option("basePath", root).text(f"{root}/dt={day}")
-    return (with_json_fields(lines.where(F.col("value").rlike(r"[^\x00-\x20]")), "value", EVENT_SCHEMA)
-            .select(*RAW_DAY_SCHEMA.fieldNames()))
+    lines = reader.text(root) if day is None else reader.option("basePath", root).text(f"{root}/dt={check_day(day)}")
+    return lines.where(F.col("value").rlike(r"[^\x00-\x20]"))
+
+
+def scan_json_day(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Read raw days with the declared event schema (never inferred).
+
+    Every line of :func:`day_lines` gives one row: a malformed line becomes a row of
+    nulls, a field of the wrong JSON type is null while the rest of its row stays,
+    and unknown fields are ignored.
+    """
+    return with_json_fields(day_lines(spark, root, day), "value", EVENT_SCHEMA).select(*RAW_DAY_SCHEMA.fieldNames())
 
 
 # A file stream ignores files much older than the newest file it has seen (7 days
