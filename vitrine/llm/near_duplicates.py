@@ -104,17 +104,18 @@ def may_be_alike(left: Column, right: Column) -> Column:
 
 
 def full_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """class and shingles: its sorted distinct shingle hashes, eight bytes each."""
+    """class, shingles (its sorted distinct shingle hashes, eight bytes each) and their bitmap."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 hashes, bounds = shingle_sets(block)
-                sets = [hashes[start:end].tobytes() for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
+                sets = [hashes[start:end] for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["class"][block.first:block.first + block.rows], pa.array(sets, pa.binary())], ["class", "shingles"])
+                    [batch["class"][block.first:block.first + block.rows], pa.array([one.tobytes() for one in sets], pa.binary()),
+                     pa.array([bitmap(one) for one in sets], pa.binary())], ["class", "shingles", "bits"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("class"), "text").join(classes, "class", "left_semi")
-    return texts.mapInArrow(collect, "class long, shingles binary").groupBy("class").agg(F.first("shingles").alias("shingles"))
+    return texts.mapInArrow(collect, "class long, shingles binary, bits binary").dropDuplicates(["class"])
 
 
 def alike(left: np.ndarray, right: np.ndarray) -> bool:
@@ -150,6 +151,39 @@ def may_overlap(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, rig
     return shared * (100 + PERCENT_ALIKE) >= (left_sizes[:, None] + right_sizes[None, :]) * PERCENT_ALIKE
 
 
+def bitmap(hashes: np.ndarray) -> bytes:
+    """One bit per shingle by the low end of its hash, at least ``BITS_PER_SHINGLE`` bits for each."""
+    bits = np.zeros(max(64, 1 << int(BITS_PER_SHINGLE * len(hashes) - 1).bit_length()), dtype=bool)
+    bits[hashes & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def with_partners(members: DataFrame) -> DataFrame:
+    """value and class of the members that may be alike to one of another group in their list.
+
+    Most members only share a passage. Their bitmaps tell so, and their full sets, ten times
+    as large, need not travel. ``members`` has value, class, group, n_shingles and bits.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                rows = batch["rows"][row].values
+                ids, groups, sizes = (rows.field(name).to_numpy() for name in ("class", "group", "n_shingles"))
+                bits = [np.frombuffer(one.as_buffer(), np.uint64) for one in rows.field("bits")]
+                widths = np.array([len(one) for one in bits])
+                stacks = [(at, np.stack([bits[i] for i in at])) for width in np.unique(widths) for at in [np.flatnonzero(widths == width)]]
+                found = np.zeros(len(ids), dtype=bool)
+                for one, left in stacks:
+                    for two, right in stacks:
+                        near = may_overlap(left, sizes[one], right, sizes[two]) & (groups[one][:, None] != groups[two][None, :])
+                        found[one] |= near.any(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(found.sum(), batch["value"][row].as_py(), dtype=np.int64)), pa.array(ids[found])], ["value", "class"])
+
+    return (members.groupBy("value").agg(F.collect_list(F.struct("class", "group", "n_shingles", "bits")).alias("rows"))
+            .mapInArrow(find, "value long, class long"))
+
+
 def joining_links(sides: list[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]) -> list[tuple[int, int]]:
     """Links between two blocks that join their groups, each confirmed on the full sets.
 
@@ -251,8 +285,13 @@ def class_links(classes: DataFrame, docs: DataFrame) -> DataFrame:
                                        parts.alias("blocks"), *[F.bit_xor(f"mark_{salt}").alias(f"mark_{salt}") for salt in (1, 2)])
             .filter("groups > 1").groupBy("mark_1", "mark_2")
             .agg(F.min(F.struct("value", "main", "blocks")).alias("one")).select("one.*"))
-    members = stored(grouped.join(main, "value").drop("n_shingles"), "members")
-    return links.union(links_in_blocks(members.join(full_sets(docs, members.select("class").distinct()), "class")))
+    members = stored(grouped.join(main, "value"), "members")
+    sets = stored(full_sets(docs, members.select("class").distinct()), "sets")
+    # Lists of one block are thinned out first; longer ones mostly hold one large group.
+    near = with_partners(members.filter("blocks = 1").join(sets.select("class", "bits"), "class"))
+    members = members.join(near, ["value", "class"], "left_semi").union(members.filter("blocks > 1").select("value", "class", *[
+        name for name in members.columns if name not in ("value", "class")]))
+    return links.union(links_in_blocks(members.join(sets.select("class", "shingles"), "class")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
