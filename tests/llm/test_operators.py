@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitrine.llm import id_files, jobs, line_dedup, mixing, packing, quality_classifier, repetition, spot_signatures, toxicity
+from vitrine.llm import repeated_passages as passages
 from vitrine.llm.components import connected_components
 from vitrine.llm.near_duplicates import near_duplicate_groups
 from vitrine.llm.repeated_passages import repeated_passages
@@ -189,6 +190,31 @@ def test_passages_of_rows_that_share_or_lack_a_doc_id(spark):
             == Counter((key, len(text), gone) for (key, text), gone in zip(rows, removed, strict=True)))
 
 
+def test_passages_at_slice_ends_and_among_edited_copies(monkeypatch):
+    """Which passages occur twice, against counting them, where texts are hashed in short slices."""
+    monkeypatch.setattr(passages, "SLICE_BYTES", 700)
+    chosen, base = random.Random(8), prose(30, 300)
+    copies = []
+    for _ in range(12):
+        at = chosen.randrange(len(base))
+        copies.append(prose(chosen.randrange(99), 30) + base[:at] + "edited" * chosen.randrange(3) + base[at:])
+    # Made-up odd texts: one letter, short periods, and a text of exactly one passage.
+    parts = [text.encode() for text in (*copies, "a" * 1500, "ab" * 900, "ab" * 450, "xyz" * 200, base[50:450])]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    offsets = np.cumsum([0, *map(len, parts)])
+    seen = Counter(text[at:at + 400] for text in parts for at in range(len(text) - 399))
+    starts, ends, entries = passages.landmark_runs(data, offsets, 400)
+    (_, _, states), index = passages.settle(entries, False)
+    opened = np.stack([starts, ends], axis=1)[states[index] == passages.MIXED].ravel()
+    places, strings = passages.passages_in(data, offsets, opened, 400)
+    (_, _, alike), which = passages.settle(strings, True)
+    found = set(places[alike[which] == passages.ALIKE].tolist())
+    for start, end, state in zip(starts, ends, states[index], strict=True):
+        found |= set(range(start, end)) if state == passages.ALIKE else set()
+    assert found == {start + at for start, text in zip(offsets, parts) for at in range(len(text) - 399)
+                     if seen[text[at:at + 400]] > 1}
+
+
 def test_fingerprints_of_edited_texts(docs, texts):
     rows = (spot_signatures.compare_with_next(docs)
             .withColumn("near", spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures"))).collect())

@@ -1,21 +1,31 @@
 """Cutting out long passages that occur more than once anywhere in a corpus.
 
 A byte goes if it lies in a string of 400 bytes that starts at another place
-too, in the same document or another. The search has two steps. First, each
-text gives the hashes of a few of its 200-byte strings, chosen by their
-content so that equal 400-byte strings always give an equal one; most texts
-share none and are done. Second, around the shared ones every 400-byte string
-is hashed, and equal hashes meet by hash range. Hashes travel as packed arrays
-of unique values, so a passage in a third of all documents costs each range no
-more than one value per group of texts.
+too, in the same document or another. The search has two steps.
+
+First, every 400-byte string is known by its landmark, the 200-byte string in it
+with the least hash. Neighbouring strings share theirs and form a run, so a text
+has about one run in a hundred bytes. Runs of one landmark meet. A landmark that
+occurs once settles its run: nothing there is repeated. If all runs of a landmark
+agree in every byte, all their strings are repeated. Both cases together cover
+unshared text and the inside of copies.
+
+Second, in the runs that are left, around the ends of copies, every string is
+hashed, and equal hashes meet. Hashes travel as packed arrays of values that are
+unique in a few megabytes of text, so a passage in a third of all documents costs
+each range no more than one value per such group. Equality always rests on two
+independent hashes of together 126 bits.
 
 What is cut depends on the text alone, so a row is known by its doc_id and its
 text's hash. Rows equal in both are cut alike; a doc_id may be shared or missing.
+Long texts are hashed in slices, so beyond the text itself memory does not grow
+with a text's length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +33,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.tables import stored
-from vitrine.llm.text_arrays import Block, INVERSE_BASE, blocks, mix, powers
+from vitrine.llm.text_arrays import BASE, INVERSE_BASE, blocks, mix, powers
 
 PASSAGE_BYTES = 400
 RANGE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
+PRIMES = (2_147_483_647, 2_147_483_629)
+PRIME_BASE = 1_000_003
+
+ALONE, ALIKE, MIXED = 0, 1, 2
+
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def same_row(left: str, right: str) -> Column:
@@ -35,10 +52,42 @@ def same_row(left: str, right: str) -> Column:
             & (F.col(f"{left}.text_hash") == F.col(f"{right}.text_hash")))
 
 
-def string_hashes(block: Block, starts: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the ``length`` bytes from each start, which must lie in one text."""
-    running = block.prefix_hashes()
-    return mix((running[starts + length] - running[starts]) * powers(INVERSE_BASE, len(block.data) + 1)[starts])
+@cache
+def prime_powers(base: int, prime: int, at_least: int) -> np.ndarray:
+    """base**0, base**1, ... modulo a prime below 2**31."""
+    out = np.ones(1, dtype=np.uint64)
+    while len(out) < at_least:
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), prime)) % np.uint64(prime)])
+    return out
+
+
+class Strings:
+    """Hashes of any strings of one slice of text, from running sums over its bytes."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.values = data.astype(np.uint64) + np.uint64(1)
+        self.running = self.sums(self.values * powers(BASE, len(data)))
+
+    @staticmethod
+    def sums(terms: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(terms) + 1, dtype=np.uint64)
+        np.cumsum(terms, out=out[1:])
+        return out
+
+    def every(self, length: int) -> np.ndarray:
+        """A 64-bit hash of the string of ``length`` bytes from each place."""
+        sums = self.running[length:] - self.running[:-length]
+        return mix(sums * powers(INVERSE_BASE, len(self.running))[:len(sums)])
+
+    def checks(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A second hash, modulo two primes, of the bytes from each start to its end."""
+        out = np.zeros(len(starts), dtype=np.uint64)
+        for prime in PRIMES:
+            size = 1 << len(self.values).bit_length()
+            running = self.sums(self.values * prime_powers(PRIME_BASE, prime, size)[:len(self.values)] % np.uint64(prime))
+            back = prime_powers(pow(PRIME_BASE, -1, prime), prime, size)
+            out = out << np.uint64(31) | (running[ends] - running[starts]) % np.uint64(prime) * back[starts] % np.uint64(prime)
+        return out ^ mix((ends - starts).astype(np.uint64))
 
 
 def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -51,78 +100,150 @@ def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     return out
 
 
-def landmarks(block: Block, passage: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of the half-length strings that are the least of some passage.
+def group_ends(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of neighbours that are equal in all keys."""
+    change = np.flatnonzero(np.logical_or.reduce([one[1:] != one[:-1] for one in keys]))
+    return np.concatenate([[0], change + 1]), np.concatenate([change, [len(keys[0]) - 1]])
+
 
-    The choice depends on the passage alone, so equal passages share theirs.
+def settle(entries: Entries, by_check: bool) -> tuple[Entries, np.ndarray]:
+    """One entry with the joint state for each distinct key, and its index for every given entry.
+
+    A key with a single entry keeps its state. With several it is ALIKE if their
+    checks are equal and none is MIXED, otherwise MIXED. With ``by_check``, entries
+    with different checks count as different keys.
     """
+    keys, checks, states = entries
+    if not len(keys):
+        return entries, np.zeros(0, np.int64)
+    order = np.lexsort((checks, keys))
+    first, last = group_ends(keys[order], checks[order]) if by_check else group_ends(keys[order])
+    low, high = checks[order[first]], checks[order[last]]
+    joint = np.maximum(np.maximum.reduceat(states[order], first), np.where(last > first, ALIKE, ALONE))
+    index = np.empty(len(keys), dtype=np.int64)
+    index[order] = np.repeat(np.arange(len(first)), last - first + 1)
+    return (keys[order[first]], low, np.where(low == high, joint, MIXED).astype(np.uint8)), index
+
+
+def slices(data: np.ndarray, offsets: np.ndarray, passage: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First byte, bytes, and for each start whether its passage lies in one text, a slice at a time."""
+    for begin in range(0, len(data) - passage + 1, SLICE_BYTES):
+        part = data[begin:begin + SLICE_BYTES + passage - 1]
+        whole = np.ones(len(part) - passage + 1, dtype=bool)
+        for end in offsets[np.searchsorted(offsets, begin, side="right"):] - begin:
+            if end - passage >= len(whole):
+                break
+            whole[max(end - passage + 1, 0):end] = False
+        yield begin, part, whole
+
+
+def landmark_runs(data: np.ndarray, offsets: np.ndarray, passage: int) -> tuple[np.ndarray, np.ndarray, Entries]:
+    """Runs of passages with one landmark: first start, end, and landmark, check and state of each."""
     half = passage // 2
     width = passage - half + 1
-    places, hashes = [], []
-    size = len(block.data)
-    if size < passage:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    all_hashes = string_hashes(block, np.arange(size - half + 1), half)
-    for start, end in zip(block.offsets[:-1], block.offsets[1:], strict=True):
-        if end - start < passage:
-            continue
-        own = all_hashes[start:end - half + 1]
-        least = sliding(own, width, np.minimum)
+    found = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.uint64, np.uint64, np.uint8)]
+    for begin, part, whole in slices(data, offsets, passage):
+        strings = Strings(part)
+        hashes = strings.every(half)
+        least = np.where(whole, sliding(hashes, width, np.minimum), np.uint64(0))
+        first, last = group_ends(least)
+        used = whole[first]
+        first, last = first[used], last[used]
+        # A run that holds its landmark twice may repeat itself.
         edge = np.zeros(width - 1, dtype=np.uint64)
-        chosen = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == own)
-        places.append(chosen + start)
-        hashes.append(own[chosen])
-    if not places:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(places), np.concatenate(hashes)
+        places = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == hashes)
+        twice = np.isin(least[first], hashes[places[1:]][hashes[places[1:]] == hashes[places[:-1]]])
+        for values, new in zip(found, (first + begin, last + 1 + begin, mix(least[first]), strings.checks(first, last + passage),
+                                       np.where(twice, MIXED, ALONE).astype(np.uint8)), strict=True):
+            values.append(new)
+    starts, ends, *entries = map(np.concatenate, found)
+    return starts, ends, tuple(entries)
+
+
+def passages_in(data: np.ndarray, offsets: np.ndarray, runs: np.ndarray, passage: int) -> tuple[np.ndarray, Entries]:
+    """Every passage that starts in the given runs: its start, hash, check and state."""
+    wanted = np.zeros(len(data), dtype=bool)
+    for start, end in runs.reshape(-1, 2):
+        wanted[start:end] = True
+    found = [[np.zeros(0, kind)] for kind in (np.int64, np.uint64, np.uint64)]
+    for begin, part, whole in slices(data, offsets, passage):
+        starts = np.flatnonzero(wanted[begin:begin + len(whole)])
+        if len(starts):
+            strings = Strings(part)
+            for values, new in zip(found, (starts + begin, strings.every(passage)[starts],
+                                           strings.checks(starts, starts + passage)), strict=True):
+                values.append(new)
+    starts, keys, checks = map(np.concatenate, found)
+    return starts, (keys, checks, np.zeros(len(keys), np.uint8))
+
+
+PACKED = "number long, doc_ids array<long>, text_hashes array<long>, offsets array<long>, data binary"
+
 
+def packed_row(number: int, doc_ids: pa.Array, text_hashes: pa.Array, offsets: np.ndarray, data: np.ndarray) -> list[pa.Array]:
+    """Texts as one row, their bytes compressed because they move between machines."""
+    return [pa.array([number]), pa.array([doc_ids.to_pylist()], pa.list_(pa.int64())),
+            pa.array([text_hashes.to_pylist()], pa.list_(pa.int64())), pa.array([offsets], pa.list_(pa.int64())),
+            pa.array([pa.compress(np.ascontiguousarray(data), codec="zstd", asbytes=True)], pa.binary())]
 
-def shared_landmarks(docs: DataFrame, passage: int) -> DataFrame:
-    """doc_id, text_hash and the places of the text's landmarks that occur elsewhere too."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def unpacked(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of the texts in a packed row."""
+    offsets = batch["offsets"][row].values.to_numpy()
+    data = pa.decompress(batch["data"][row].as_buffer(), decompressed_size=int(offsets[-1]), codec="zstd")
+    return np.frombuffer(data, np.uint8), offsets
+
+
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather texts into numbered rows of a few megabytes."""
+    from pyspark import TaskContext
+
+    number = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        for block in blocks(batch["text"]):
+            part = batch.slice(block.first, block.rows)
+            yield pa.RecordBatch.from_arrays(packed_row(number, part["doc_id"], part["text_hash"], block.offsets, block.data),
+                                             ["number", "doc_ids", "text_hashes", "offsets", "data"])
+            number += 1
+
+
+def range_starts(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The filled ones of ``ranges`` equal parts of the hash space, and where each begins in sorted keys."""
+    return np.unique((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
+
+
+def meet(rows: DataFrame, find: Callable[[pa.RecordBatch, int], Entries], ranges: int, by_check: bool) -> DataFrame:
+    """number and answers: the state of every distinct key of each row among the keys of all rows."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
-                places, hashes = landmarks(block, passage)
-                text = np.searchsorted(block.offsets, places, side="right") - 1
-                row = pa.array(block.first + text)
+            for row in range(batch.num_rows):
+                entries, _ = settle(find(batch, row), by_check)
+                filled, starts = range_starts(entries[0], ranges)
+                ends = np.append(starts, len(entries[0]))[1:]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(row), batch["text_hash"].take(row), pa.array(places - block.offsets[text], pa.int32()),
-                     pa.array(hashes.view(np.int64))], ["doc_id", "text_hash", "place", "string"])
+                    [pa.array(filled.astype(np.int64)), pa.array(np.full(len(filled), batch["number"][row].as_py(), np.int64)),
+                     *[pa.array([values[start:end].tobytes() for start, end in zip(starts, ends, strict=True)], pa.binary())
+                       for values in entries]],
+                    ["range", "number", "keys", "checks", "states"])
 
-    found = stored(docs.mapInArrow(find, "doc_id long, text_hash long, place int, string long"), "landmarks")
-    shared = found.groupBy("string").agg(F.count("*").alias("seen")).filter("seen > 1").select("string")
-    return found.join(shared, "string").groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
+    def answer(table: pa.Table) -> pa.Table:
+        entries = tuple(np.concatenate([np.frombuffer(one.as_buffer(), kind) for one in table[name]])
+                        for name, kind in (("keys", np.uint64), ("checks", np.uint64), ("states", np.uint8)))
+        (_, _, joint), index = settle(entries, by_check)
+        sizes = [len(one.as_buffer()) for one in table["states"]]
+        ends = np.cumsum(sizes)
+        return pa.table({"number": table["number"], "range": table["range"], "states": pa.array(
+            [joint[index[end - size:end]].tobytes() for size, end in zip(sizes, ends, strict=True)], pa.binary())})
 
+    return (rows.mapInArrow(send, "range long, number long, keys binary, checks binary, states binary")
+            .groupBy("range").applyInArrow(answer, "number long, range long, states binary")
+            .groupBy("number").agg(F.sort_array(F.collect_list(F.struct("range", "states"))).alias("answers")))
 
-def gather(docs: DataFrame) -> DataFrame:
-    """Texts and their places gathered into rows of a few megabytes, each with a number."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
 
-        number = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                part = batch.slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays([pa.array([number]), *[
-                    pa.array([part[name].to_pylist()], kind) for name, kind in (
-                        ("doc_id", pa.list_(pa.int64())), ("text_hash", pa.list_(pa.int64())), ("text", pa.list_(pa.string())),
-                        ("places", pa.list_(pa.list_(pa.int32()))))]], ["number", "doc_ids", "text_hashes", "texts", "places"])
-                number += 1
-
-    return docs.select("doc_id", "text_hash", "text", "places").mapInArrow(
-        pack, "number long, doc_ids array<long>, text_hashes array<long>, texts array<string>, places array<array<int>>")
-
-
-def passages_of(batch: pa.RecordBatch, row: int, passage: int) -> tuple[Block, np.ndarray, np.ndarray]:
-    """The texts of a gathered row, the passages around their landmarks, and the passages' hashes."""
-    block = next(blocks(batch["texts"][row].values, 1 << 62))
-    near = np.zeros(len(block.data) + 1, dtype=np.int32)
-    for start, end, places in zip(block.offsets[:-1], block.offsets[1:], batch["places"][row].values, strict=True):
-        places = places.values.to_numpy()
-        np.add.at(near, start + np.maximum(places - (passage - passage // 2), 0), 1)
-        np.add.at(near, start + np.minimum(places, end - start - passage) + 1, -1)
-    starts = np.flatnonzero(np.cumsum(near) > 0)
-    return block, starts, string_hashes(block, starts, passage)
+def answered(batch: pa.RecordBatch, row: int, entries: Entries, by_check: bool) -> np.ndarray:
+    """The state of every entry of a row, from the answers to its distinct keys."""
+    states = b"".join(one["states"] for one in batch["answers"][row].as_py() or [])
+    return np.frombuffer(states, np.uint8)[settle(entries, by_check)[1]]
 
 
 def repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
@@ -138,67 +259,66 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFram
     ranges = total // RANGE_BYTES + 1
     texts = (docs.filter(F.octet_length("text") >= passage)
              .select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"))
-    found = texts.alias("all").join(shared_landmarks(texts, passage).alias("found"), same_row("all", "found"))
-    held = stored(gather(found.select("all.*", "places")), "candidates")
+    packed = stored(texts.mapInArrow(pack, PACKED), "packed-texts")
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def landmarks_of(batch: pa.RecordBatch, row: int) -> Entries:
+        return landmark_runs(*unpacked(batch, row), passage)[2]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                _, _, hashes = passages_of(batch, row, passage)
-                hashes = np.unique(hashes)
-                cuts = range_cuts(hashes, ranges)
-                filled = np.flatnonzero(np.diff(cuts))
+                data, offsets = unpacked(batch, row)
+                starts, ends, entries = landmark_runs(data, offsets, passage)
+                states = answered(batch, row, entries, False)
+                # Only texts with something left to do go on.
+                text = np.searchsorted(offsets, starts, side="right") - 1
+                held = np.zeros(len(offsets) - 1, dtype=bool)
+                held[text[states > ALONE]] = True
+                if not held.any():
+                    continue
+                sizes = np.diff(offsets)
+                moved = np.concatenate([[0], np.cumsum(sizes * held)])
+                runs = np.stack([starts, ends], axis=1) - (offsets[text] - moved[text])[:, None]
+                rows = pa.array(np.flatnonzero(held))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(filled), pa.array(np.full(len(filled), batch["number"][row].as_py())),
-                     pa.array([hashes[cuts[one]:cuts[one + 1]].tobytes() for one in filled], pa.binary())],
-                    ["range", "number", "hashes"])
-
-    def meet(table: pa.Table) -> pa.Table:
-        rows = [np.frombuffer(one.as_buffer(), np.uint64) for one in table["hashes"]]
-        hashes, index, seen = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-        shared = (seen > 1)[index]
-        ends = np.cumsum([len(one) for one in rows])
-        return pa.table({
-            "number": table["number"], "range": table["range"],
-            "shared": pa.array([np.packbits(shared[end - len(one):end]).tobytes() for end, one in zip(ends, rows, strict=True)],
-                               pa.binary())})
-
-    sent = held.mapInArrow(send, "range long, number long, hashes binary")
-    answers = (sent.groupBy("range")
-               .applyInArrow(meet, "number long, range long, shared binary")
-               .groupBy("number").agg(F.collect_list(F.struct("range", "shared")).alias("answers")))
+                    [*packed_row(batch["number"][row].as_py(), batch["doc_ids"][row].values.take(rows),
+                                 batch["text_hashes"][row].values.take(rows), np.concatenate([[0], np.cumsum(sizes[held])]),
+                                 data[np.repeat(held, sizes)]),
+                     *[pa.array([runs[states == state].ravel()], pa.list_(pa.int64())) for state in (ALIKE, MIXED)]],
+                    ["number", "doc_ids", "text_hashes", "offsets", "data", "repeated", "open"])
+
+    judged = stored(packed.join(meet(packed, landmarks_of, ranges, False), "number").select(*packed.columns, "answers")
+                    .mapInArrow(judge, f"{PACKED}, repeated array<long>, open array<long>"), "judged-texts")
+
+    def open_passages(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, Entries]:
+        return passages_in(*unpacked(batch, row), batch["open"][row].values.to_numpy(), passage)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                block, starts, hashes = passages_of(batch, row, passage)
-                unique, index, seen = np.unique(hashes, return_inverse=True, return_counts=True)
-                shared, cuts = seen > 1, range_cuts(unique, ranges)
-                for answer in batch["answers"][row].as_py():
-                    first, last = cuts[answer["range"]], cuts[answer["range"] + 1]
-                    shared[first:last] |= np.unpackbits(np.frombuffer(answer["shared"], np.uint8), count=last - first) > 0
-                starts = starts[shared[index]]
-                change = np.zeros(len(block.data) + 1, dtype=np.int32)
-                change[starts] += 1
-                change[starts + passage] -= 1
-                gone = np.cumsum(change[:-1]) > 0
+                data, offsets = unpacked(batch, row)
+                starts, entries = open_passages(batch, row)
+                starts = starts[answered(batch, row, entries, True) == ALIKE]
+                first, last = batch["repeated"][row].values.to_numpy().reshape(-1, 2).T
+                gone = np.zeros(len(data), dtype=bool)
+                for start, end in zip(first, last, strict=True):
+                    gone[start:end + passage - 1] = True
+                if len(starts):
+                    breaks = np.flatnonzero(np.diff(starts) > 1)
+                    for start, end in zip(starts[np.concatenate([[0], breaks + 1])],
+                                          starts[np.concatenate([breaks, [len(starts) - 1]])], strict=True):
+                        gone[start:end + passage] = True
                 rows = []
                 for doc_id, text_hash, start, end in zip(batch["doc_ids"][row].as_py(), batch["text_hashes"][row].as_py(),
-                                                         block.offsets[:-1], block.offsets[1:], strict=True):
+                                                         offsets[:-1], offsets[1:], strict=True):
                     own = gone[start:end]
-                    rows.append((doc_id, text_hash, int(own.sum()),
-                                 int(own[:1].sum() + (np.diff(own.astype(np.int8)) == 1).sum()),
-                                 block.data[start:end][~own].tobytes()))
+                    rows.append((doc_id, text_hash, int(np.count_nonzero(own)),
+                                 int(own[0]) + int(np.count_nonzero(own[1:] & ~own[:-1])), data[start:end][~own].tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(
                         zip(*rows, strict=True), (*[pa.int64()] * 4, pa.binary()), strict=True)],
                     ["doc_id", "text_hash", "n_removed", "n_spans", "kept"])
 
-    return (held.join(answers, "number").select("number", "doc_ids", "text_hashes", "texts", "places", "answers")
+    answers = meet(judged, lambda batch, row: open_passages(batch, row)[1], ranges, True)
+    return (judged.join(answers, "number", "left").select(*judged.columns, "answers")
             .mapInArrow(cut, "doc_id long, text_hash long, n_removed long, n_spans long, kept binary").filter("n_removed > 0"))
-
-
-def range_cuts(sorted_hashes: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each of ``ranges`` equal parts of the hash space begins in sorted hashes, and the end."""
-    limits = np.array([(one << 64) // ranges for one in range(1, ranges)], dtype=np.uint64)
-    return np.concatenate([[0], np.searchsorted(sorted_hashes, limits), [len(sorted_hashes)]]).astype(np.int64)
