@@ -228,6 +228,22 @@ def test_fingerprints_of_edited_texts(docs, texts):
     assert found[4].signatures == found[5].signatures and found[9].near > 0.5
 
 
+def test_search_finds_every_alike_fingerprint(spark, docs):
+    # Made-up edited copies: the first ones differ in a few words, the last ones in most.
+    base = prose(40, 200).split(" ")
+    copies = spark.createDataFrame(
+        [(100 + key, " ".join(base[:200 - 8 * key] + prose(50 + key, 8 * key).split(" "))) for key in range(20)], "doc_id long, text string")
+    table = docs.select("doc_id", "text").union(copies)
+    sets = {row.doc_id: set(row.found) for row in
+            table.select("doc_id", spot_signatures.signatures(F.col("text")).alias("found")).collect() if row.found}
+    for least in (0.3, 0.5, 0.8):
+        found = {(row.query_id, row.doc_id): row.likeness
+                 for row in spot_signatures.search(table.filter("doc_id % 2 = 0"), table, least).collect()}
+        expected = {(one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other])
+                    for one in sets if one % 2 == 0 for other in sets}
+        assert found == {pair: value for pair, value in expected.items() if value >= least}
+
+
 def test_classifiers_learn_from_labels_alone(spark):
     # Invented documents: odd ones repeat one word (poor), every third holds an invented insult in one sentence.
     rows = [(key, ("spam! " * 60 if key % 2 else prose(key, 80)) + (". you blarg fool. " if key % 3 == 0 else " ")
