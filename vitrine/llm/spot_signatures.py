@@ -126,14 +126,14 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
                  .select(F.col("doc_id").alias("for_doc"), F.floor(F.col("longest") / 4).cast("int").alias("quarter"),
                          (F.col("row_number") % F.col("places") + 1).alias("row_number"))
                  .join(places.select(F.col("doc_id").alias("next_doc"), "row_number"), "row_number"))
-    signed = texts.withColumn("signatures", signatures(F.col("text")))
-    heads = (signed.join(following, F.col("doc_id").eqNullSafe(F.col("next_doc")))
+    # Signatures are worked out after the texts have moved, on both sides, so that they need not move along.
+    heads = (texts.join(following, F.col("doc_id").eqNullSafe(F.col("next_doc")))
              .groupBy("for_doc").agg(F.min(F.struct(F.substring("text", F.lit(1), F.col("quarter")).alias("head"),
-                                                    F.col("signatures").alias("signatures"))).alias("next")))
+                                                    signatures(F.col("text")).alias("signatures"))).alias("next")))
     size = F.length("text")
     quarter = F.floor(size / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring("next.head", F.lit(1), quarter))
-    return (signed.join(heads, F.col("doc_id").eqNullSafe(F.col("for_doc")))
-            .select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "signatures",
+    return (texts.join(heads, F.col("doc_id").eqNullSafe(F.col("for_doc")))
+            .select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), signatures(F.col("text")).alias("signatures"),
                     F.col("next.signatures").alias("next_signatures"))
             .withColumn("edited_signatures", signatures(F.col("edited"))))
