@@ -71,6 +71,10 @@ CASES = [
     ("query_warehouse", jobs.query_warehouse, sink_sql.QUERY_WAREHOUSE_SQL),
     ("products_bought_together", jobs.products_bought_together, plan_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("cart_recovery", jobs.cart_recovery, plan_sql.CART_RECOVERY_SQL),
+    ("settled_revenue", jobs.settled_revenue, plan_sql.SETTLED_REVENUE_SQL),
+    ("open_carts", jobs.open_carts, plan_sql.OPEN_CARTS_SQL),
+    ("shopper_retention", jobs.shopper_retention, plan_sql.SHOPPER_RETENTION_SQL),
+    ("quarantine_log_lines", jobs.quarantine_log_lines, source_sql.FAULTY_LINES_SQL),
     ("warehouse_scorecard", jobs.warehouse_scorecard, plan_sql.WAREHOUSE_SCORECARD_SQL),
     ("warehouse_catalog", jobs.warehouse_catalog, sink_sql.WAREHOUSE_CATALOG_SQL),
 ]

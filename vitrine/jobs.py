@@ -24,7 +24,19 @@ from vitrine.functions.times import (
     window_end_after,
 )
 from vitrine.operators import aggregates, dedup, filters, joins, projections, ranking
-from vitrine.plans import alerts, baskets, cleaning, daily_batch, quality, recovery, reports, scorecard, trending
+from vitrine.plans import (
+    alerts,
+    baskets,
+    cleaning,
+    daily_batch,
+    quality,
+    recommend,
+    recovery,
+    reports,
+    scorecard,
+    settled,
+    trending,
+)
 from vitrine.schema import (
     ADD_TO_CART,
     DELIVERY_UPDATE,
@@ -37,6 +49,7 @@ from vitrine.sinks.keyed import KeyedTable, scan_reversed
 from vitrine.sinks import warehouse
 from vitrine.sinks.day_versions import DayVersions
 from vitrine.session import scratch_path
+from vitrine.sources.quarantine import faulty_lines
 from vitrine.sources.topic import decode_json_events as decode_records
 from vitrine.tables import ALERT_PUTS, LOG_LINES, SHOP_EVENTS, TOPIC_RECORDS, read_table
 
@@ -104,6 +117,28 @@ def delivery_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.delivery_lead_times(_clean(spark, tables_dir))
 
 
+# --- looking back over all days --------------------------------------------------------
+
+def settled_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by day of purchase beside what the daily reports showed."""
+    return settled.settled_revenue(_events(spark, tables_dir))
+
+
+def open_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products still in each shopper's cart, with their latest price."""
+    return settled.open_carts(settled.settled_events(_events(spark, tables_dir)))
+
+
+def shopper_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's new shoppers who come back on later days."""
+    return settled.shopper_retention(settled.settled_events(_events(spark, tables_dir)))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every shopper that the shopper has not bought yet."""
+    return recommend.recommend_products(_clean(spark, tables_dir))
+
+
 # --- sliding windows over raw events --------------------------------------------------
 
 def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,6 +472,16 @@ def query_warehouse(spark: SparkSession, tables_dir: str,
                f"WHERE dt IN ({', '.join(repr(d) for d in days)}) ORDER BY revenue DESC")
 
 
+def quarantine_log_lines(spark: SparkSession, tables_dir: str, database: str = "log_quarantine") -> DataFrame:
+    """Set aside the faulty lines of every arrival day; a rerun replaces its days only."""
+    lines = read_table(spark, tables_dir, LOG_LINES)
+    days = sorted(row.dt for row in lines.select("dt").distinct().collect())
+    faulty = faulty_lines(lines)
+    warehouse.ensure_database(spark, database, scratch_path(spark, "quarantine") + f"/{database}.db")
+    warehouse.replace_days(spark, faulty, database, "faulty_lines", days)
+    return spark.table(f"{database}.faulty_lines").where(F.col("dt").isin(days)).select(*faulty.columns)
+
+
 def warehouse_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every arrival day in a session of its own, then read the days back in another."""
     root = scratch_path(spark, "day-versions")

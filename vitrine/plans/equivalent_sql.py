@@ -335,3 +335,54 @@ SELECT user_id, min(window_end) AS first_alert, max(window_end) AS last_alert, C
        max(cart_value) AS cart_value, epoch_ms(bought) AS bought_at
 FROM followed GROUP BY user_id, bought
 """
+
+SETTLED_EVENTS_SQL = f"""
+SELECT * EXCLUDE (copy) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_time, dt) AS copy FROM ({CLEAN_EVENTS_SQL}))
+WHERE copy = 1
+"""
+
+EVENT_DAY = "CAST(CAST(epoch_ms(event_time) AS DATE) AS VARCHAR)"
+
+SETTLED_REVENUE_SQL = f"""
+WITH settled AS (
+  SELECT {EVENT_DAY} AS day, SUM({CENTS_PRICE} * quantity) AS revenue, SUM(quantity) AS items, COUNT(DISTINCT order_id) AS orders
+  FROM ({SETTLED_EVENTS_SQL}) WHERE {VALID_PURCHASE} GROUP BY day),
+reported AS (SELECT dt AS day, SUM(CAST(revenue AS DECIMAL(24,2))) AS revenue FROM ({REVENUE_BY_CATEGORY_SQL}) GROUP BY dt)
+SELECT day, CAST(COALESCE(s.revenue, 0) AS DOUBLE) AS revenue, CAST(COALESCE(items, 0) AS BIGINT) AS items_sold,
+       COALESCE(orders, 0) AS orders, CAST(COALESCE(r.revenue, 0) AS DOUBLE) AS reported_revenue
+FROM settled s FULL JOIN reported r USING (day)
+"""
+
+OPEN_CARTS_SQL = f"""
+WITH settled AS ({SETTLED_EVENTS_SQL}),
+counted AS (
+  SELECT * FROM settled e
+  WHERE event_type IN ('add_to_cart', 'remove_from_cart') AND user_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM settled p WHERE p.user_id = e.user_id AND p.event_type = 'purchase' AND p.event_time >= e.event_time)),
+priced AS (
+  SELECT user_id, product_id, {CENTS_PRICE} AS price,
+         row_number() OVER (PARTITION BY user_id, product_id ORDER BY event_time DESC, event_id DESC) AS latest
+  FROM counted WHERE event_type = 'add_to_cart' AND price IS NOT NULL),
+netted AS (
+  SELECT user_id, product_id, CAST(SUM(CASE event_type WHEN 'add_to_cart' THEN quantity ELSE -quantity END) AS BIGINT) AS quantity,
+         MAX(event_time) FILTER (WHERE event_type = 'add_to_cart') AS last_added
+  FROM counted GROUP BY user_id, product_id)
+SELECT n.user_id, n.product_id, quantity, epoch_ms(last_added) AS last_added, CAST(price AS DOUBLE) AS unit_price,
+       CAST(quantity * price AS DOUBLE) AS value
+FROM netted n LEFT JOIN priced p ON p.user_id = n.user_id AND p.product_id = n.product_id AND latest = 1
+WHERE quantity > 0
+"""
+
+SHOPPER_RETENTION_SQL = f"""
+WITH visits AS (
+  SELECT user_id, CAST(epoch_ms(event_time) AS DATE) AS day, bool_or(event_type = 'purchase') AS bought
+  FROM ({SETTLED_EVENTS_SQL})
+  WHERE user_id IS NOT NULL AND event_type IN ('view', 'add_to_cart', 'remove_from_cart', 'purchase') GROUP BY user_id, day),
+firsts AS (SELECT user_id, MIN(day) AS first_day FROM visits GROUP BY user_id),
+sizes AS (SELECT first_day, COUNT(*) AS everyone FROM firsts GROUP BY first_day),
+counted AS (SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, COUNT(*) AS shoppers, COUNT(*) FILTER (WHERE bought) AS buyers
+            FROM visits JOIN firsts USING (user_id) GROUP BY ALL)
+SELECT CAST(first_day AS VARCHAR) AS first_day, days_later, shoppers, buyers, {half_up('shoppers', 'everyone', 4)} AS retention
+FROM counted JOIN sizes USING (first_day)
+"""

@@ -18,12 +18,16 @@ def has_type(value: str, declared: str) -> Column:
     return found == ("STRING" if declared == "string" else "BIGINT")
 
 
-def with_json_fields(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
-    """``rows`` with a column for each field of ``schema``, read from the JSON object in ``text``.
+def typed(value: str, declared: str) -> Column:
+    """A variant column's value in the declared SQL type; null if it has another type or does not fit."""
+    return F.when(has_type(value, declared), F.try_variant_get(value, "$", declared))
 
-    Anything but exactly one JSON object gives nulls only: malformed or truncated
-    text, an array, two objects, or an object with text behind it. Fields that
-    the schema does not name are ignored.
+
+def with_json_values(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """``rows`` with ``_whole``, whether ``text`` is exactly one JSON object, and its values.
+
+    Each field of ``schema`` has its untyped value in a variant column ``_field_<name>``,
+    null where the field is absent or the text is not whole.
     """
     # Spark's parser stops at the end of the first value. Followed by the text's own hash
     # in one array, the object is known to be complete if the hash comes next.
@@ -34,10 +38,17 @@ def with_json_fields(rows: DataFrame, text: str, schema: StructType) -> DataFram
         f"array<struct<{untyped},_mark:bigint>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # Exploding an array of one keeps later filters from being moved down and parsing again.
     parsed = rows.select("*", F.explode(F.array(parsed)).alias("_json"))
-    whole = F.get("_json", F.lit(1))["_mark"] == mark
-    held = parsed.select(*rows.columns, *[
+    whole = F.coalesce(F.get("_json", F.lit(1))["_mark"] == mark, F.lit(False))
+    return parsed.select(*rows.columns, whole.alias("_whole"), *[
         F.when(whole, F.get("_json", F.lit(0))[field.name]).alias(f"_field_{field.name}") for field in schema])
-    return held.select(*rows.columns, *[
-        F.when(has_type(f"_field_{field.name}", field.dataType.simpleString()),
-               F.try_variant_get(f"_field_{field.name}", "$", field.dataType.simpleString())).alias(field.name)
-        for field in schema])
+
+
+def with_json_fields(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """``rows`` with a column for each field of ``schema``, read from the JSON object in ``text``.
+
+    Anything but exactly one JSON object gives nulls only: malformed or truncated
+    text, an array, two objects, or an object with text behind it. Fields that
+    the schema does not name are ignored.
+    """
+    return with_json_values(rows, text, schema).select(*rows.columns, *[
+        typed(f"_field_{field.name}", field.dataType.simpleString()).alias(field.name) for field in schema])
