@@ -130,6 +130,36 @@ def test_short_lines_go_when_repeated_exactly(spark):
     assert {row.doc.doc_id: row.doc.text for row in found} == {1: rows[0][1], 2: "new\n\nfive red birds sat here"}
 
 
+def test_rows_without_a_doc_id_take_no_lines_from_others(spark):
+    rows = spark.createDataFrame([(None, "an invented line"), (1, "an invented line"), (2, "an invented line")], "doc_id long, text string")
+    found = line_dedup.without_repeated_lines(rows).collect()
+    assert sorted((row.doc.doc_id or 0, row.doc.text) for row in found) == [(0, "an invented line"), (1, "an invented line"), (2, "")]
+
+
+def test_lines_within_one_edit_against_all_pairs(spark):
+    # Invented lines of 8 to 13 words from few words, in families that differ by an edit or more.
+    pick = random.Random(8)
+    lines = []
+    for _ in range(25):
+        line = [pick.choice("abcd") for _ in range(pick.randrange(8, 13))]
+        for _ in range(8):
+            lines.append(" ".join(line))
+            at, change = pick.randrange(len(line)), pick.choice("rai")
+            line = line[:at] + ([] if change == "r" and len(line) > 8 else [pick.choice("abcd")]) + line[at + (change != "i"):]
+
+    def near(left: list[str], right: list[str]) -> bool:
+        short, long = sorted((left, right), key=len)
+        if len(short) == len(long):
+            return sum(a != b for a, b in zip(short, long, strict=True)) <= 1
+        return len(long) == len(short) + 1 and any(long[:at] + long[at + 1:] == short for at in range(len(long)))
+
+    rows = spark.createDataFrame([(at // 5, "\n".join(lines[at:at + 5])) for at in range(0, len(lines), 5)], "doc_id long, text string")
+    gone = {row.doc_id * 5 + place for row in line_dedup.repeated_lines(rows).collect() for place in row.repeated}
+    near_earlier = {at for at, line in enumerate(lines) if any(near(line.split(), other.split()) for other in lines[:at])}
+    missed = near_earlier - gone
+    assert gone <= near_earlier and not missed, [lines[at] for at in missed]
+
+
 def test_lines_of_the_same_words_in_another_order(spark):
     # Invented lines of few words in many orders, against all pairs.
     chosen = random.Random(8)

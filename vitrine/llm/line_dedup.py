@@ -5,8 +5,9 @@ in one word (replaced, added or left out), every line gives its variants with on
 word taken out; two lines within one edit have a variant in common or one is a
 variant of the other.
 Only lines that share their first or last half with another line can be that
-close, so only those are expanded. Groups of equal variants are reduced to
-their earliest line, never to pairs, and that line's edit distance is verified.
+close, so only those are expanded, and only by words outside the half they share.
+Groups of equal variants are reduced to their earliest line, never to pairs, and
+that line's edit distance is verified.
 
 Everything here is DataFrame functions.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.columns import BLANKS, WORD, once
-from vitrine.llm.tables import stored
+from vitrine.llm.tables import numbered, stored
 
 # Sums of 60-bit hashes stay within a long.
 HASH_BITS = (1 << 60) - 1
@@ -34,7 +35,7 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 
 def halves(words: Column) -> Column:
-    """Hashes of the first and the last half; lines within one edit have one in common.
+    """Hashes of the first and the last half in turn; lines within one edit have one in common.
 
     Lengths that differ by one word give the same half length for one of the two.
     """
@@ -52,8 +53,11 @@ def running_sums(values: Column) -> Column:
         value + F.coalesce(F.get(sums, place - F.call_function("shiftleft", F.lit(1), turn)), F.lit(0))).bitwiseAND(HASH_BITS)))
 
 
-def variants(words: Column) -> Column:
-    """Keys of a line and of the line without each of its words, with their kind.
+def variants(words: Column, starts_alike: Column, ends_alike: Column) -> Column:
+    """Keys of a line and of the line without each word that another line may not have, with their kind.
+
+    A line that shares its first half with another can differ from that one only
+    behind it, and one that shares its last half only before it.
 
     A key is the sum of the hashes of all words with their places, so equal keys
     mean equal words in equal order. REPLACED keys also hold the place of the missing
@@ -70,12 +74,15 @@ def variants(words: Column) -> Column:
     changes = F.transform(words, lambda word, place: F.when(
         place > 0, term(F.get(words, place - 1), place - 1) - term(word, place - 1)).otherwise(
         key(F.slice(words, F.lit(2), F.size(words)))))
+    half = F.floor((F.size(words) - 1) / 2).cast("int")
+    skipped = F.when(ends_alike, 0).otherwise(half)
+    used = F.size(words) - F.when(starts_alike & ends_alike, 0).otherwise(half)
     return F.concat(
         F.array(F.struct(key(words).alias("key"), F.lit(WHOLE).alias("kind"))),
-        once(running_sums(changes), lambda shorter: F.concat(
+        once(F.slice(running_sums(changes), skipped + 1, used), lambda shorter: F.concat(
             F.transform(shorter, lambda one: F.struct(one.alias("key"), F.lit(SHORTENED).alias("kind"))),
             F.transform(shorter, lambda one, place: F.struct(
-                F.xxhash64(one, place).alias("key"), F.lit(REPLACED).alias("kind"))))))
+                F.xxhash64(one, place + skipped).alias("key"), F.lit(REPLACED).alias("kind"))))))
 
 
 def within_one_edit(left: Column, right: Column) -> Column:
@@ -90,31 +97,26 @@ def within_one_edit(left: Column, right: Column) -> Column:
 
 def nearly_repeated(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Lines (by hash) whose earliest place follows that of a line within one edit; only lines with halves count."""
-    parts = lines.select("line", F.explode("halves").alias("half"))
+    parts = lines.select("line", F.posexplode("halves").alias("part", "half"))
     shared = (parts.groupBy("half").agg(F.min("line").alias("least"), F.max("line").alias("most"))
               .filter("least <> most").select("half"))
-    suspects = parts.join(shared, "half", "left_semi").select("line").distinct()
-    places = (firsts.join(suspects, "line").groupBy("first.doc_id")
-              .agg(F.collect_set(F.col("first.line_no")).alias("places")))
-    found = stored(split_lines(docs.join(places, "doc_id")).alias("all")
-                   .join(firsts.select("line", "first"), "line")
-                   .filter((F.col("doc_id") == F.col("first.doc_id")) & (F.col("line_no") == F.col("first.line_no")))
-                   .select("line", "first", "words").join(suspects, "line", "left_semi")
-                   .dropDuplicates(["line"]), "suspects")
-    expanded = (found.select("line", "first", F.explode(variants(F.col("words"))).alias("variant"))
-                .select("line", "first", "variant.*"))
-    own = F.struct("first", "line")
-    earliest = expanded.groupBy("key").agg(*[
-        F.min(F.when(F.col("kind") == kind, own)).alias(name)
-        for kind, name in ((REPLACED, "replaced"), (WHOLE, "whole"), (SHORTENED, "shortened"))])
-    partner = (F.when(F.col("kind") == REPLACED, F.col("replaced")).when(F.col("kind") == WHOLE, F.col("shortened"))
-               .otherwise(F.col("whole")))
-    pairs = (expanded.join(earliest, "key").select("line", "first", partner.alias("partner"))
-             .filter(F.col("partner.first") < F.col("first"))
-             .select("line", F.col("partner.line").alias("earlier")).distinct())
-    words = found.select("line", "words")
-    return (pairs.join(words, "line")
-            .join(words.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
+    suspects = (parts.join(shared, "half", "left_semi").groupBy("line")
+                .agg(F.max(F.col("part") % 2 == 0).alias("starts_alike"), F.max(F.col("part") % 2 == 1).alias("ends_alike")))
+    # Numbers in order of first places: shorter than the places, and quick to compare.
+    early = numbered(stored(firsts.join(suspects, "line").select("line", "first.*", "starts_alike", "ends_alike"), "suspects"),
+                     "doc_id", "line_no").withColumnRenamed("row_number", "number")
+    found = stored(split_lines(docs.join(early.select("doc_id"), "doc_id", "left_semi"))
+                   .join(early, ["line", "doc_id", "line_no"]).dropDuplicates(["line"]), "suspect-lines")
+    expanded = (found.select("number", F.explode(variants(F.col("words"), F.col("starts_alike"), F.col("ends_alike"))).alias("variant"))
+                .select("number", "variant.*"))
+    # A line is the only one with its WHOLE key.
+    met = stored(expanded.groupBy("key").agg(
+        F.min("number").alias("least"), F.max("number").alias("most"),
+        F.min(F.when(F.col("kind") == WHOLE, F.col("number"))).alias("whole")).filter("least < most").drop("most"), "shared-variants")
+    partner = F.when(F.col("kind") == SHORTENED, F.col("whole")).otherwise(F.col("least"))
+    pairs = expanded.join(met, "key").select("number", partner.alias("earlier")).filter("earlier < number").distinct()
+    return (pairs.join(found.select("number", "line", "words"), "number")
+            .join(found.select(F.col("number").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
             .filter(within_one_edit(F.col("words"), F.col("earlier_words"))).select("line").distinct())
 
 
@@ -129,7 +131,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:
     Rows without a doc_id or text have no lines here. Rows that share a doc_id
     share their places, so they do not repeat each other.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     compared = F.when(F.size("words") >= least_words, halves(F.col("words")))
     lines = stored(split_lines(docs).select("doc_id", "line_no", "line", compared.alias("halves")), "lines")
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("seen"))
