@@ -50,6 +50,13 @@ def test_window_jobs_read_only_their_columns(spark, sf0001):
     assert "session_id" not in plan.split("ReadSchema:")[1].split(">")[0]
 
 
+def test_only_cart_events_are_expanded_into_windows(spark, sf0001):
+    plan = physical(jobs.abandoned_cart_alerts(spark, sf0001))
+    expanded = [part for part in plan.split("FileScan")[1:] if "price" in part.split("ReadSchema:")[1]]
+    pushed = [part.split("PushedFilters:")[1].split("ReadSchema:")[0] for part in expanded]
+    assert pushed and all("event_type" in filters for filters in pushed)
+
+
 def test_reports_prune_published_days(spark, sf0001, tmp_path):
     db = "plan_days"
     warehouse.ensure_database(spark, db, str(tmp_path / f"{db}.db"))
