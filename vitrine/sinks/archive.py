@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LINE_SCHEMA = "line string, dt string"
+from vitrine.sources.raw_files import text_lines
+
 MANIFEST_SCHEMA = "dt string, run long, files array<string>"
 
 
@@ -43,7 +44,7 @@ class CompactedArchive:
 
     def _text(self, paths: list[str], base: str) -> DataFrame:
         """Lines of some files or folders below ``base``, split at line feeds only."""
-        return self.spark.read.schema(LINE_SCHEMA).option("lineSep", "\n").option("basePath", base).text(paths).select("line", "dt")
+        return text_lines(self.spark, paths, base).select(F.col("value").alias("line"), "dt")
 
     def lines(self) -> DataFrame:
         """Every line of the archive once, with its day."""
