@@ -6,6 +6,7 @@ import gzip
 
 import pytest
 
+from vitrine.plans import daily_batch
 from vitrine.sources import raw_files
 from vitrine.streaming import continuous
 
@@ -42,6 +43,30 @@ def test_small_files_are_read_without_the_text_source(spark, tmp_path):
     assert "binaryFile" in plan and "Format: Text" not in plan
 
 
+def test_the_daily_batch_lists_its_files_once_and_reads_many_in_a_task(spark, tmp_path, monkeypatch):
+    day = tmp_path / "raw" / "dt=2024-01-01"
+    day.mkdir(parents=True)
+    for i in range(400):
+        (day / f"{i}.log").write_text("not an event\n")
+    tasks = []
+
+    def publish(spark, landed, database, days):
+        tasks.append(landed.rdd.getNumPartitions())
+        return daily_batch.Published({"clean_events": dict.fromkeys(days, 0)})
+
+    def lines_of(*args, read=raw_files.day_lines):
+        tasks.append("listed")
+        return read(*args)
+
+    monkeypatch.setattr(daily_batch, "publish_daily_tables", publish)
+    for module in (daily_batch, raw_files):
+        monkeypatch.setattr(module, "day_lines", lines_of)
+    result = daily_batch.run_daily_batch(spark, str(tmp_path / "raw"), all_days=True)
+    assert [tuple(row) for row in result.audit.collect()] == [("2024-01-01", 400, 0, 400)]
+    # 32 files to a task would make 13 tasks.
+    assert tasks[0] == "listed" and tasks[1] <= spark.sparkContext.defaultParallelism + 1 < 13 and len(tasks) == 2
+
+
 def test_a_stream_of_whole_files_continues_one_of_split_files(spark, tmp_path):
     spool, found = tmp_path / "spool", []
     spool.mkdir()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.plans import cleaning, reports
 from vitrine.sinks import warehouse
-from vitrine.sources.raw_files import day_lines, scan_json_day
+from vitrine.sources.raw_files import day_lines, events_of_lines, many_files_to_a_task
 
 REPORTS = (
     ("revenue_by_category", reports.revenue_by_category),
@@ -86,16 +86,13 @@ def run_daily_batch(spark: SparkSession, raw_root: str, database: str = warehous
     the day. The returned frames are checkpointed, so they keep the counts of
     this run even if the tables change afterwards.
     """
-    if all_days:
-        days = days_present(spark, raw_root)
-        raw = scan_json_day(spark, raw_root).where(F.col("dt").isin(days))
-    else:
-        days = [warehouse.check_day(day or yesterday_utc())]
-        raw = scan_json_day(spark, raw_root, days[0])
-    outcome = publish_daily_tables(spark, raw, database, days)
-    # Every line is one raw row, so lines are counted without being parsed again.
-    lines = day_lines(spark, raw_root, None if all_days else days[0])
-    raw_rows = {r.dt: r["count"] for r in lines.groupBy("dt").count().collect()}
+    with many_files_to_a_task(spark):
+        days = days_present(spark, raw_root) if all_days else [warehouse.check_day(day or yesterday_utc())]
+        # The files are listed once for the events and for the count of lines.
+        lines = day_lines(spark, raw_root, None if all_days else days[0]).where(F.col("dt").isin(days))
+        outcome = publish_daily_tables(spark, events_of_lines(lines), database, days)
+        # Every line is one raw row, so lines are counted without being parsed again.
+        raw_rows = {r.dt: r["count"] for r in lines.groupBy("dt").count().collect()}
     published = spark.createDataFrame(
         [(d, t, counts[d]) for t, counts in outcome.tables.items() for d in days],
         "dt string, table_name string, rows long")
