@@ -79,3 +79,40 @@ def test_a_stream_of_whole_files_continues_one_of_split_files(spark, tmp_path):
         continuous.await_all([query])
     assert sorted((r.file_name, bytes.fromhex(r.line)) for r in found) == sorted(
         (name, line) for name in ("returns", "bytes", "text") for line in CONTENTS[name].split(b"\n")[:-1])
+
+
+def test_the_audit_lists_files_once_and_reads_only_the_fields_that_decide(spark, tmp_path, monkeypatch):
+    event = '{"event_id":"%s","event_type":"view","event_time":%s,"city":%s}'
+    days = {"2024-01-01": [event % ("a", "1", '"x"'), event % ("a", "2", "3"), event % ("b", '"1"', "null"), " ", "{broken"],
+            "2024-01-02": ["", "\t"]}
+    for day, lines in days.items():
+        (tmp_path / f"dt={day}").mkdir()
+        (tmp_path / f"dt={day}" / "one.log").write_text("\n".join(lines))
+    (tmp_path / "dt=2024-01-03").mkdir()
+    (tmp_path / "dt=2024-01-03" / "_open.log").write_text(event % ("c", "1", "null"))
+    listed, fields = [], []
+
+    def files(*args, read=raw_files.finished_files):
+        listed.append(args)
+        return read(*args)
+
+    def parse(rows, text, schema, read=raw_files.with_json_fields):
+        fields.append(schema.fieldNames())
+        return read(rows, text, schema)
+
+    for module in (daily_batch, raw_files):
+        monkeypatch.setattr(module, "finished_files", files)
+    monkeypatch.setattr(raw_files, "with_json_fields", parse)
+    audit = daily_batch.audit_raw_days(spark, str(tmp_path))
+    assert [tuple(row) for row in audit.collect()] == [("2024-01-01", 4, 1, 3), ("2024-01-02", 0, 0, 0)]
+    assert len(listed) == 1 and fields == [["event_id", "event_type", "event_time"]]
+
+
+def test_fewer_fields_do_not_change_which_lines_are_events(spark):
+    lines = spark.createDataFrame([(text, "2024-01-01") for text in (
+        '{"event_id":"a","event_type":"v","event_time":1,"city":{"k":1,"k":2}}', '{"event_id":"b","event_type":"v","event_time":1,"price":1e999}',
+        '{"event_id":"c","event_id":"d","event_type":"v","event_time":1}', '{"event_id":"e","city":"x","city":"y","event_time":2}',
+        '{"event_id":"f","event_time":3} {}', '{"event_id":"g","event_time":4,"city":"\\q"}')], "value string, dt string")
+    few = [f for f in raw_files.EVENT_SCHEMA if f.name in ("event_id", "event_type", "event_time")]
+    some = raw_files.events_of_lines(lines, type(raw_files.EVENT_SCHEMA)(few))
+    assert some.collect() == raw_files.events_of_lines(lines).select(*some.columns).collect()

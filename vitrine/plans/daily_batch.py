@@ -13,10 +13,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from vitrine.operators.filters import REQUIRED_EVENT_FIELDS
 from vitrine.plans import cleaning, reports
+from vitrine.schema import EVENT_SCHEMA
 from vitrine.sinks import warehouse
-from vitrine.sources.raw_files import day_lines, events_of_lines, many_files_to_a_task
+from vitrine.sources.raw_files import (
+    day_lines,
+    events_of_lines,
+    finished_files,
+    has_text,
+    many_files_to_a_task,
+    text_lines,
+)
 
 REPORTS = (
     ("revenue_by_category", reports.revenue_by_category),
@@ -78,6 +88,25 @@ def days_present(spark: SparkSession, raw_root: str) -> list[str]:
     return sorted(warehouse.check_day(r.dt) for r in listed.collect())
 
 
+def audit_raw_days(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Raw rows, rows that cleaning keeps and discarded rows of every day with a finished file.
+
+    Nothing is published. The files are listed once, and only the fields that decide
+    whether cleaning keeps a row are read from the lines.
+    """
+    root = raw_root.rstrip("/")
+    required = StructType([EVENT_SCHEMA[name] for name in REQUIRED_EVENT_FIELDS])
+    with many_files_to_a_task(spark):
+        files = finished_files(spark, root, root)
+        days = sorted(warehouse.check_day(r.dt) for r in files.select("dt").distinct().collect())
+        lines = text_lines(spark, root, root, files).where(has_text("value"))
+        # One row a day, counted here because the setting holds for jobs inside the block only.
+        counted = {r.dt: (r.raw, r.kept, r.discarded)
+                   for r in cleaning.etl_audit(events_of_lines(lines, required)).collect()}
+    return spark.createDataFrame([(day, *counted.get(day, (0, 0, 0))) for day in days],
+                                 "dt string, raw long, kept long, discarded long")
+
+
 def run_daily_batch(spark: SparkSession, raw_root: str, database: str = warehouse.DEFAULT_DATABASE,
                     day: str | None = None, all_days: bool = False) -> DailyBatchResult:
     """Publish the daily tables for one day (default yesterday, UTC) or every day.
